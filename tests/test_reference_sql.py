@@ -1,0 +1,18 @@
+"""Every job that has a DuckDB statement must return the same rows at sf0.01 and on the odd tables."""
+
+import pytest
+
+from tests.compare import assert_same_rows, duck
+from touchline.plans import JOBS, reference_sql_all
+
+CASES = sorted(reference_sql_all().items())
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, sf001, name, sql):
+    assert_same_rows(JOBS[name](spark, sf001), duck(sf001), sql)
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, sql):
+    assert_same_rows(JOBS[name](spark, odd_dir), duck(odd_dir), sql)
