@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from touchline.plans import history
+from touchline.plans import history, markets
 
 JOBS = {
     name: getattr(history, name)
@@ -23,6 +23,15 @@ JOBS = {
         "recency_weights", "class_weights", "encode_team_ids",
     ]
 }
+JOBS.update({
+    name: getattr(markets, name)
+    for name in [
+        "extract_odds_cards", "latest_market_odds", "implied_probabilities", "pick_outcome", "odds_movement",
+        "market_scoreline_grid", "top_scorelines", "market_backtest", "backtest_summary",
+        "market_favourite_report", "resolve_team_aliases", "known_team_fixtures", "extract_page_results",
+        "parse_result_lines", "combine_result_sources",
+    ]
+})
 
 
 def reference_sql(name: str) -> str | None:
