@@ -176,11 +176,11 @@ def asof_last(probes: DataFrame, facts: DataFrame, key: str, probe_time: str, fa
     pay = F.struct(*[F.col(c) for c in payload])
     seq = F.col(fact_seq) if fact_seq else F.lit(0).cast("long")
     p = probes.select(F.struct(*[F.col(c) for c in probe_cols]).alias("_probe"),
-                      F.col(key).alias("_k"), F.col(probe_time).cast("date").alias("_t"),
+                      F.col(key).alias("_k"), F.col(probe_time).alias("_t"),
                       F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_seq"),
                       F.lit(None).cast(facts.select(pay.alias("x")).schema["x"].dataType).alias("_pay"))
     f = facts.select(F.lit(None).cast(p.schema["_probe"].dataType).alias("_probe"),
-                     F.col(fact_key or key).alias("_k"), F.col(fact_time).cast("date").alias("_t"),
+                     F.col(fact_key or key).alias("_k"), F.col(fact_time).alias("_t"),
                      F.lit(1).alias("_kind"), seq.alias("_seq"), pay.alias("_pay"))
     w = (Window.partitionBy("_k").orderBy("_t", "_kind", "_seq")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from touchline.plans import history, markets
+from touchline.plans import history, markets, tickets
 
 JOBS = {
     name: getattr(history, name)
@@ -32,6 +32,14 @@ JOBS.update({
         "parse_result_lines", "combine_result_sources",
     ]
 })
+JOBS.update({
+    name: getattr(tickets, name)
+    for name in [
+        "ingest_bet_tickets", "ingest_ledger_entries", "final_scores", "account_balance_history",
+        "account_statement", "dedupe_ticket_legs", "price_tickets", "validate_tickets", "grade_legs",
+        "settle_tickets", "refund_legs", "ticket_history", "ticket_settlement_run", "export_ticket_history_json",
+    ]
+})
 
 
 def reference_sql(name: str) -> str | None:
