@@ -42,17 +42,30 @@ def extract_odds_cards(pages: DataFrame) -> DataFrame:
         price(0).alias("odds_home"), price(1).alias("odds_draw"), price(2).alias("odds_away"))
 
 
-# Results pages. A class token test: the class list holds the word, not a longer word.
+# Results pages. A class-token test: the class list holds the word itself, not a longer word.
 def _class_token(word: str) -> str:
-    return r'class="(?:[^"]*\s)?' + word + r'(?:\s[^"]*)?"'
+    return r'class="[^"]*(?<![\w-])' + word + r'(?![\w-])[^"]*"'
 
 
 _BLOCK_OPEN = r'<div[^>]*' + _class_token("event__match") + r'[^>]*>'
-_LABEL = r'<[a-zA-Z][^>]*' + r'class="(?:[^"]*\s)?(?:date|event__time)(?:\s[^"]*)?"' + r'[^>]*>([^<]*)<'
-_HOME = r'<[a-zA-Z][^>]*' + _class_token("event__participant--home") + r'[^>]*>([^<]*)<'
-_AWAY = r'<[a-zA-Z][^>]*' + _class_token("event__participant--away") + r'[^>]*>([^<]*)<'
+_LABEL = r'class="[^"]*(?<![\w-])(?:date|event__time)(?![\w-])[^"]*"[^>]*>([^<]*)<'
+_HOME = _class_token("event__participant--home") + r'[^>]*>([^<]*)<'
+_AWAY = _class_token("event__participant--away") + r'[^>]*>([^<]*)<'
 _SCORE = "([0-9]+)\\s*[-\\u2013]\\s*([0-9]+)"
 _SCOREBOARD = r'<div[^>]*' + _class_token("scoreboard") + r'[^>]*>(.*?)</div>'
+_ROW = "struct<date_label:string,scoreline:string>"
+
+
+def _match_row(content, label):
+    """Row of one match block, or null when it lacks a participant or a score."""
+    text = F.regexp_replace(content, "<[^>]*>", "")
+    home = strip_ws(F.regexp_extract(content, _HOME, 1))
+    away = strip_ws(F.regexp_extract(content, _AWAY, 1))
+    complete = content.rlike(_HOME) & content.rlike(_AWAY) & text.rlike(_SCORE)
+    line = F.concat(home, F.lit(" "), F.regexp_extract(text, _SCORE, 1), F.lit("-"),
+                    F.regexp_extract(text, _SCORE, 2), F.lit(" "), away)
+    return F.when(complete, F.struct(F.coalesce(strip_ws(label), F.lit("unknown")).alias("date_label"),
+                                     line.alias("scoreline")))
 
 
 def extract_page_results(pages: DataFrame, limit: int = 100) -> DataFrame:
@@ -63,38 +76,28 @@ def extract_page_results(pages: DataFrame, limit: int = 100) -> DataFrame:
     that starts before the block, else 'unknown'. Scoreboard blocks follow
     with their non-empty text pieces joined by ' | '.
     """
-    # Splitting at block openings: piece 1 is the preamble, and piece i > 1
-    # starts inside block i - 1, whose own content runs to the close of its
-    # last child and of itself. labels[j] is the last date/time label in piece j.
-    q = pages.select("page_id", "html", F.split("html", _BLOCK_OPEN).alias("pieces"))
-    q = q.withColumn("labels", F.transform("pieces", lambda s: F.try_element_at(
-        F.regexp_extract_all(s, F.lit(_LABEL), 1), F.lit(-1))))
-    blocks = F.transform(
-        F.sequence(F.lit(2), F.greatest(F.size("pieces"), F.lit(2))),
-        lambda i: F.struct(
-            F.split_part(F.element_at("pieces", i), F.lit("</div></div>"), F.lit(1)).alias("content"),
-            F.try_element_at(F.filter(F.slice("labels", 1, i - 1), lambda x: x.isNotNull()), F.lit(-1))
-            .alias("label")))
-    q = q.withColumn("blocks", F.when(F.size("pieces") > 1, blocks).otherwise(F.array()))
-
-    def parsed(b):
-        text = F.regexp_replace(b["content"], "<[^>]*>", "")
-        home = strip_ws(F.regexp_extract(b["content"], _HOME, 1))
-        away = strip_ws(F.regexp_extract(b["content"], _AWAY, 1))
-        complete = b["content"].rlike(_HOME) & b["content"].rlike(_AWAY) & text.rlike(_SCORE)
-        line = F.concat(home, F.lit(" "), F.regexp_extract(text, _SCORE, 1), F.lit("-"),
-                        F.regexp_extract(text, _SCORE, 2), F.lit(" "), away)
-        label = F.coalesce(strip_ws(b["label"]), F.lit("unknown"))
-        return F.when(complete, F.struct(label.alias("date_label"), line.alias("scoreline")))
-
-    events = F.filter(F.transform("blocks", parsed), lambda x: x.isNotNull())
+    # Split at block openings: piece 1 is the preamble, piece i > 1 starts
+    # inside a block whose own content runs to the close of its last child and
+    # of itself. One ``aggregate`` pass walks the pieces in document order,
+    # carrying the last date/time label seen, so every piece is parsed once.
+    init = F.struct(F.lit(0).alias("idx"), F.lit(None).cast("string").alias("last"),
+                    F.array().cast(f"array<{_ROW}>").alias("rows"))
+
+    def step(acc, piece):
+        content = F.split_part(piece, F.lit("</div></div>"), F.lit(1))
+        row = F.when(acc["idx"] >= 1, _match_row(content, acc["last"]))
+        rows = F.when(row.isNotNull(), F.concat(acc["rows"], F.array(row))).otherwise(acc["rows"])
+        last = F.coalesce(F.try_element_at(F.regexp_extract_all(piece, F.lit(_LABEL), 1), F.lit(-1)), acc["last"])
+        return F.struct((acc["idx"] + 1).alias("idx"), last.alias("last"), rows.alias("rows"))
+
+    events = F.aggregate(F.split("html", _BLOCK_OPEN), init, step)["rows"]
     boards = F.transform(
         F.regexp_extract_all("html", F.lit(_SCOREBOARD), 1),
         lambda c: F.struct(F.lit("unknown").alias("date_label"),
                            F.array_join(F.filter(F.transform(F.split(c, "<[^>]*>"), lambda x: strip_ws(x)),
                                                  lambda x: x != ""), " | ").alias("scoreline")))
     rows = F.slice(F.concat(F.slice(events, 1, limit), boards), 1, limit)
-    return (q.select("page_id", F.posexplode(rows).alias("pos", "r"))
+    return (pages.select("page_id", F.posexplode(rows).alias("pos", "r"))
             .select("page_id", (F.col("pos") + 1).cast("int").alias("row_no"),
                     F.col("r.date_label").alias("date_label"), F.col("r.scoreline").alias("scoreline")))
 
