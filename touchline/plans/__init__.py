@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from touchline.plans import history, markets, tickets
+from touchline.plans import history, markets, models, tickets
 
 JOBS = {
     name: getattr(history, name)
@@ -42,6 +42,18 @@ JOBS.update({
 })
 
 
+JOBS.update({
+    name: getattr(models, name)
+    for name in [
+        "stratified_split", "chronological_split", "standardize_features", "train_outcome_model",
+        "predict_fixture_outcomes", "random_forest_outcomes", "soft_vote_outcomes", "two_stage_outcomes",
+        "margin_forecast", "mlp_outcomes", "reward_policy", "policy_reward_eval", "cross_validated_accuracy",
+        "random_search_tuning", "range_search_tuning", "model_comparison", "blend_probabilities",
+        "model_scoreline_forecast", "betting_bot_run", "replay_recent_results",
+    ]
+})
+
+
 def reference_sql(name: str) -> str | None:
     """The DuckDB statement for job ``name`` over views named after the tables, or None."""
     path = resources.files("touchline.plans").joinpath("sql", f"{name}.sql")

@@ -168,27 +168,10 @@ def chronological_history(spark: SparkSession, data_dir: str) -> DataFrame:
     sorts the whole history.
     """
     hist = read_history(spark, data_dir)
-    numbered = chronological_numbering(hist)
+    numbered = temporal.chronological_numbering(hist)
     return numbered.select("row_no", "match_id", "match_date", "home_team", "away_team", "home_score", "away_score")
 
 
-def chronological_numbering(df: DataFrame, date_col: str = "match_date", id_col: str = "match_id") -> DataFrame:
-    """Add ``row_no`` (1..n) in (date, id) order without a global single-partition window.
-
-    Rows per date are counted with a hash aggregate; a running sum over the
-    small per-date table (one row per calendar day) gives each date's offset;
-    a row_number within each date finishes the numbering.
-    """
-    per_date = df.groupBy(date_col).agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = per_date.select(
-        date_col, (F.sum("_cnt").over(Window.orderBy(date_col).rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_off"))
-    within = F.row_number().over(Window.partitionBy(date_col).orderBy(id_col))
-    return (df.withColumn("_rn", within).join(offsets, date_col)
-            .withColumn("row_no", (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn")).cast("long"))
-            .drop("_rn", "_off"))
-
-
 def match_outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's outcome in every encoding; all null when a score is missing."""
     m = read_matches(spark, data_dir)
