@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from touchline.plans import history, markets, models, tickets
+from touchline.plans import history, markets, models, streams, tickets
 
 JOBS = {
     name: getattr(history, name)
@@ -54,6 +54,11 @@ JOBS.update({
 })
 
 
+JOBS.update({
+    name: getattr(streams, name) for name in ["stream_balances", "stream_team_state", "stream_settlement"]
+})
+
+
 def reference_sql(name: str) -> str | None:
     """The DuckDB statement for job ``name`` over views named after the tables, or None."""
     path = resources.files("touchline.plans").joinpath("sql", f"{name}.sql")
