@@ -21,7 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions import normal_cdf, outcome
+from touchline.functions import outcome
+from touchline.functions.probability import margin_call, margin_probabilities
 from touchline.operators import features, markets, metrics, models, scaling, splits, temporal
 from touchline.operators.models import NEURAL_LABELS, TREE_LABELS, BoostParams
 from touchline.plans import history
@@ -258,12 +259,9 @@ def margin_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = reg.transform(models.assemble(test, features.RANKED_FEATURES)).drop("features")
     err = metrics.regression_metrics(pred, "goal_diff", "margin")
     j = pred.crossJoin(F.broadcast(err))
-    sigma = F.col("rmse")
-    p_away = normal_cdf((F.lit(-0.5) - F.col("margin")) / sigma)
-    p_home = F.lit(1.0) - normal_cdf((F.lit(0.5) - F.col("margin")) / sigma)
-    call = F.when(F.col("margin") > 0.5, "home").when(F.col("margin") < -0.5, "away").otherwise("draw")
-    return j.select("match_id", "goal_diff", "margin", call.alias("call"), p_home.alias("p_home"),
-                    (F.lit(1.0) - p_home - p_away).alias("p_draw"), p_away.alias("p_away"), "mae", "rmse")
+    p_home, p_draw, p_away = margin_probabilities(F.col("margin"), F.col("rmse"))
+    return j.select("match_id", "goal_diff", "margin", margin_call(F.col("margin")).alias("call"),
+                    p_home.alias("p_home"), p_draw.alias("p_draw"), p_away.alias("p_away"), "mae", "rmse")
 
 
 def _identity_split(spark: SparkSession, data_dir: str):
