@@ -193,3 +193,54 @@ def identity_features(hist: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("coefficient").alias("weight"),
         (F.col("home_score") - F.col("away_score")).cast("int").alias("goal_diff"),
         encode_outcome(outcome(), "neural_label").cast("int").alias("result")), vocab
+
+
+def rated_serving(hist: DataFrame, fixtures: DataFrame, home_adv: float = 100.0) -> DataFrame:
+    """Unscaled rated features of fixtures, as of their date, from each team's and pair's post-match state.
+
+    Each side takes its team state after its last history match dated
+    strictly before the fixture: Elo after that match, and form, goal rate and
+    win rate over its last five matches up to it; the pair takes its cumulative
+    head-to-head wins. All are as-of joins, so no history is replayed.
+    """
+    elo = ratings.elo_history(hist, home_adv=home_adv)
+    app = temporal.team_appearances(hist).join(elo, "match_id")
+    w = Window.partitionBy("team").orderBy("match_date", "match_id").rowsBetween(-4, 0)
+    gd = F.col("goals_for") - F.col("goals_against")
+    state = app.select(
+        "team", "match_id", "match_date",
+        F.when(F.col("is_home"), F.col("home_elo_post")).otherwise(F.col("away_elo_post")).alias("elo"),
+        F.sum("points").over(w).alias("form"), (F.sum(gd).over(w) / 5.0).alias("goal_rate_diff"),
+        F.avg((F.col("goals_for") > F.col("goals_against")).cast("double")).over(w).alias("win_rate"))
+    probes = fixtures.select("match_id", "match_date", F.inline(F.array(
+        F.struct(F.lit(True).alias("is_home"), F.col("home_team").alias("team")),
+        F.struct(F.lit(False).alias("is_home"), F.col("away_team").alias("team")))))
+    cols = ["elo", "form", "goal_rate_diff", "win_rate"]
+    sides = temporal.sides_to_match(
+        temporal.asof_last(probes, state, key="team", probe_time="match_date", fact_time="match_date",
+                           payload=cols, fact_seq="match_id"), cols)
+    lo, hi = F.least("home_team", "away_team"), F.greatest("home_team", "away_team")
+    lo_won = F.when(F.col("home_team") == lo, F.col("home_score") > F.col("away_score")).otherwise(
+        F.col("away_score") > F.col("home_score")).cast("int")
+    hi_won = F.when(F.col("home_team") == lo, F.col("away_score") > F.col("home_score")).otherwise(
+        F.col("home_score") > F.col("away_score")).cast("int")
+    wp = Window.partitionBy("pair").orderBy("match_date", "match_id").rowsBetween(Window.unboundedPreceding, 0)
+    pairs = hist.withColumn("pair", F.concat_ws("\u0000", lo, hi)).select(
+        "pair", "match_id", "match_date", F.sum(lo_won).over(wp).alias("lo_wins"), F.sum(hi_won).over(wp).alias("hi_wins"))
+    pprobe = fixtures.select("match_id", "match_date", F.concat_ws("\u0000", lo, hi).alias("pair"),
+                             (F.col("home_team") == lo).alias("home_is_lo"))
+    pair = temporal.asof_last(pprobe, pairs, key="pair", probe_time="match_date", fact_time="match_date",
+                              payload=["lo_wins", "hi_wins"], fact_seq="match_id").select(
+        "match_id",
+        F.coalesce(F.when(F.col("home_is_lo"), F.col("lo_wins")).otherwise(F.col("hi_wins")), F.lit(0)).alias("home_h2h_wins"),
+        F.coalesce(F.when(F.col("home_is_lo"), F.col("hi_wins")).otherwise(F.col("lo_wins")), F.lit(0)).alias("away_h2h_wins"))
+    out = fixtures.select("match_id").join(sides, "match_id", "left").join(pair, "match_id", "left")
+    return out.select(
+        "match_id",
+        F.coalesce("home_elo", F.lit(1500.0)).alias("home_elo"), F.coalesce("away_elo", F.lit(1500.0)).alias("away_elo"),
+        F.coalesce("home_form", F.lit(0)).alias("home_form"), F.coalesce("away_form", F.lit(0)).alias("away_form"),
+        "home_h2h_wins", "away_h2h_wins",
+        F.coalesce("home_goal_rate_diff", F.lit(0.0)).alias("home_goal_rate_diff"),
+        F.coalesce("away_goal_rate_diff", F.lit(0.0)).alias("away_goal_rate_diff"),
+        F.coalesce("home_win_rate", F.lit(0.0)).alias("home_win_rate"),
+        F.coalesce("away_win_rate", F.lit(0.0)).alias("away_win_rate"))

@@ -49,7 +49,7 @@ JOBS.update({
         "predict_fixture_outcomes", "random_forest_outcomes", "soft_vote_outcomes", "two_stage_outcomes",
         "margin_forecast", "mlp_outcomes", "reward_policy", "policy_reward_eval", "cross_validated_accuracy",
         "random_search_tuning", "range_search_tuning", "model_comparison", "blend_probabilities",
-        "model_scoreline_forecast", "betting_bot_run", "replay_recent_results",
+        "model_scoreline_forecast", "betting_bot_run", "replay_recent_results", "policy_experiment_run",
     ]
 })
 

@@ -510,3 +510,44 @@ def range_search_tuning(spark: SparkSession, data_dir: str, target: float = 0.58
     return spark.createDataFrame(rows, "trial INT, trees INT, depth INT, rate DOUBLE, row_sampling DOUBLE, "
                                        "feature_sampling DOUBLE, min_gain DOUBLE, mean_accuracy DOUBLE, "
                                        "promoted BOOLEAN")
+
+
+def policy_experiment_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: stack archive and result lines, rate teams, train and evaluate the policy, forecast fixtures.
+
+    The stacked sources are de-duplicated on (date, teams, score) before rating
+    (a match present in both sources counts once); line rows get a stable id
+    from that key. The policy is trained on the first 80% in time, evaluated
+    on the rest, then applied to every unplayed fixture of the archive, whose
+    six most likely scorelines are returned with the policy's probabilities.
+    """
+    from touchline.plans.markets import combine_result_sources
+
+    stacked = combine_result_sources(spark, data_dir)
+    key = ["match_date", "home_team", "away_team", "home_score", "away_score"]
+    hist = (stacked.filter(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+            .dropDuplicates(key)
+            .withColumn("match_id", F.coalesce("match_id", F.xxhash64(*key)))).cache()
+    raw = features.rated_raw(hist)
+    data = splits.chronological_split(raw)
+    train = data.filter(F.col("split") == "train")
+    z, stats = scaling.standardize(data, features.RATED_FEATURES, fit_rows=train)
+    net = models.fit_network(z.filter(F.col("split") == "train"), features.RATED_FEATURES, [128, 128, 64],
+                             "result", max_iter=scaled_trees(spark, 500))
+    base = model_dir(spark, "policy_experiment", data_dir)
+    net.write().overwrite().save(f"{base}/policy")
+    stats.write.mode("overwrite").parquet(f"{base}/scaler")
+    evaluation = net.transform(models.assemble(z.filter(F.col("split") == "test"), features.RATED_FEATURES)).agg(
+        F.avg((F.col("_pred").cast("int") == F.col("result")).cast("double")).alias("test_accuracy"),
+        F.sum(_reward(F.col("_pred").cast("int"), F.col("result"))).alias("test_reward"))
+    m = read_matches(spark, data_dir)
+    fixtures = m.filter(F.col("home_score").isNull() | F.col("away_score").isNull()).select(
+        "match_id", "match_date", "home_team", "away_team")
+    serving = scaling.apply_standardizer(features.rated_serving(hist, fixtures), stats, features.RATED_FEATURES)
+    probs = models.class_probabilities(net, serving, features.RATED_FEATURES, NEURAL_LABELS)
+    fx = fixtures.join(probs.select("match_id", "p_home", "p_draw", "p_away"), "match_id")
+    rates = markets.goal_rates_asof(hist, fx)
+    lam = markets.scoreline_lambdas(fx.join(rates, "match_id", "left").fillna(0.0, ["home_g", "away_g"]))
+    top = markets.top_scorelines(lam)
+    return (fx.select("match_id", "p_home", "p_draw", "p_away").join(top, "match_id")
+            .crossJoin(F.broadcast(evaluation)))
