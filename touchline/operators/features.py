@@ -29,8 +29,8 @@ def _context(df: DataFrame) -> DataFrame:
 
 def ranked_matches(matches: DataFrame, rankings: DataFrame) -> DataFrame:
     """Played matches where both sides have an as-of rank (the flagship rows and history)."""
-    with_rank = temporal.attach_asof_rank(matches, rankings)
-    return played(with_rank).filter(F.col("home_rank").isNotNull() & F.col("away_rank").isNotNull())
+    with_rank = temporal.attach_asof_rank(played(matches), rankings)
+    return with_rank.filter(F.col("home_rank").isNotNull() & F.col("away_rank").isNotNull())
 
 
 def ranked_features(matches: DataFrame, rankings: DataFrame, history: str = "ranked") -> DataFrame:
@@ -39,13 +39,23 @@ def ranked_features(matches: DataFrame, rankings: DataFrame, history: str = "ran
     ``history="ranked"`` computes form and head-to-head over the ranked rows
     only (the training reading); ``"all"`` over every played match (serving).
     Form windows see only matches on strictly earlier dates.
+
+    One linear plan: as-of ranks, then the pair window, then the team window
+    carrying the match columns, folded back to one row per match; no branch
+    of the plan is computed twice.
     """
-    rows = ranked_matches(matches, rankings)
-    hist = rows if history == "ranked" else played(matches)
-    form = temporal.rolling_form(temporal.team_appearances(hist), 5, temporal.STRICT_DATE)
-    form_m = temporal.sides_to_match(form, ["form_points", "goal_diff_avg"])
-    h2h = temporal.h2h_points(hist, 5, temporal.STRICT_DATE).select("match_id", "h2h_points_diff")
-    out = _context(rows).join(form_m, "match_id").join(h2h, "match_id")
+    base = temporal.attach_asof_rank(played(matches), rankings)
+    if history == "ranked":
+        base = base.filter(F.col("home_rank").isNotNull() & F.col("away_rank").isNotNull())
+    base = _context(base)
+    carry = ("home_team", "away_team", "home_rank", "away_rank", "tournament_importance", "is_neutral",
+             "home_score", "away_score")
+    h2h = temporal.h2h_points(base, 5, temporal.STRICT_DATE, keep=carry)
+    app = temporal.team_appearances(h2h, extra=("h2h_points_diff", *carry))
+    form = temporal.rolling_form(app, 5, temporal.STRICT_DATE, keep=("h2h_points_diff", *carry))
+    out = temporal.sides_to_match(form, ["form_points", "goal_diff_avg"], carry=("match_date", "h2h_points_diff", *carry))
+    if history != "ranked":
+        out = out.filter(F.col("home_rank").isNotNull() & F.col("away_rank").isNotNull())
     return out.select(
         "match_id", "match_date", "home_team", "away_team",
         F.col("home_rank").alias("home_team_rank"), F.col("away_rank").alias("away_team_rank"),
@@ -87,37 +97,42 @@ def fixture_features(matches: DataFrame, rankings: DataFrame, fixtures: DataFram
 
     Each side takes its team's post-match state at the last history match
     dated strictly before the fixture (an as-of join), which equals the
-    training-time window for a played match.
+    training-time window for a played match. The fixture row travels through
+    both as-of joins, so the plan has no join back.
     """
-    hist = ranked_matches(matches, rankings)
     if fixtures is None:
-        fixtures = matches.filter(F.col("home_score").isNull() | F.col("away_score").isNull())
-    fx = temporal.attach_asof_rank(fixtures.drop("home_rank", "away_rank", "home_rank_date", "away_rank_date"),
-                                   rankings)
-    probes = fx.select("match_id", "match_date", F.inline(F.array(
+        base = temporal.attach_asof_rank(matches, rankings)
+        hist = base.filter(F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+                           & F.col("home_rank").isNotNull() & F.col("away_rank").isNotNull())
+        fx = base.filter(F.col("home_score").isNull() | F.col("away_score").isNull())
+    else:
+        hist = ranked_matches(matches, rankings)
+        fx = temporal.attach_asof_rank(
+            fixtures.drop("home_rank", "away_rank", "home_rank_date", "away_rank_date"), rankings)
+    fx = _context(fx)
+    keep = ["match_id", "match_date", "home_team", "away_team", "home_rank", "away_rank", "tournament_importance",
+            "is_neutral"]
+    probes = fx.select("match_id", "match_date", F.struct(*keep).alias("_fx"), F.inline(F.array(
         F.struct(F.lit(True).alias("is_home"), F.col("home_team").alias("team")),
         F.struct(F.lit(False).alias("is_home"), F.col("away_team").alias("team")))))
     team_state = temporal.asof_last(probes, team_post_state(hist), key="team", probe_time="match_date",
                                     fact_time="match_date", payload=["form", "goal_diff"], fact_seq="match_id")
-    sides = temporal.sides_to_match(team_state, ["form", "goal_diff"])
-    lo = F.least("home_team", "away_team")
-    pair_probe = fx.select("match_id", "match_date",
-                           F.concat_ws("\u0000", lo, F.greatest("home_team", "away_team")).alias("pair"),
-                           (F.col("home_team") == lo).alias("home_is_lo"))
+    sides = temporal.sides_to_match(team_state, ["form", "goal_diff"], carry=("_fx",))
+    lo = F.least("_fx.home_team", "_fx.away_team")
+    pair_probe = sides.select("*", F.col("_fx.match_date").alias("match_date"),
+                              F.concat_ws("\u0000", lo, F.greatest("_fx.home_team", "_fx.away_team")).alias("pair"),
+                              (F.col("_fx.home_team") == lo).alias("home_is_lo"))
     pair = temporal.asof_last(pair_probe, pair_post_state(hist), key="pair", probe_time="match_date",
                               fact_time="match_date", payload=["lo_net"], fact_seq="match_id")
-    pair = pair.select("match_id", (F.lit(3) * F.coalesce(
-        F.when(F.col("home_is_lo"), F.col("lo_net")).otherwise(-F.col("lo_net")), F.lit(0))).cast("int")
-        .alias("h2h_points_diff"))
-    out = _context(fx).join(sides, "match_id", "left").join(pair, "match_id", "left")
-    return out.select(
-        "match_id", "match_date", "home_team", "away_team",
-        F.col("home_rank").alias("home_team_rank"), F.col("away_rank").alias("away_team_rank"),
+    h2h = F.coalesce(F.when(F.col("home_is_lo"), F.col("lo_net")).otherwise(-F.col("lo_net")), F.lit(0))
+    return pair.select(
+        "match_id", "_fx.match_date", "_fx.home_team", "_fx.away_team",
+        F.col("_fx.home_rank").alias("home_team_rank"), F.col("_fx.away_rank").alias("away_team_rank"),
         F.coalesce("home_form", F.lit(0)).cast("int").alias("home_team_form"),
         F.coalesce("away_form", F.lit(0)).cast("int").alias("away_team_form"),
         F.coalesce("home_goal_diff", F.lit(0.0)).alias("home_goal_diff"),
         F.coalesce("away_goal_diff", F.lit(0.0)).alias("away_goal_diff"),
-        "tournament_importance", "is_neutral", "h2h_points_diff")
+        "_fx.tournament_importance", "_fx.is_neutral", (F.lit(3) * h2h).cast("int").alias("h2h_points_diff"))
 
 
 def rated_raw(hist: DataFrame, home_adv: float = 100.0) -> DataFrame:

@@ -47,28 +47,29 @@ def _first_of_day(col: Column, keys: list[str]) -> Column:
     return F.first(col).over(Window.partitionBy(*keys, "match_date").orderBy("match_id"))
 
 
-def rolling_form(appearances: DataFrame, n: int = 5, mode: str = STRICT_DATE) -> DataFrame:
+def rolling_form(appearances: DataFrame, n: int = 5, mode: str = STRICT_DATE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Form windows of each team row over its previous ``n`` matches (either venue).
 
     Returns match_id, is_home, team, matches_found, form_points, goal_diff_avg,
-    goal_rate_diff and win_rate; all 0 when there is no earlier match.
-    ``goal_diff_avg`` divides by the matches found, ``goal_rate_diff`` by ``n``.
+    goal_rate_diff and win_rate (plus the ``keep`` columns); all 0 when there
+    is no earlier match. ``goal_diff_avg`` divides by the matches found,
+    ``goal_rate_diff`` by ``n``.
     """
     w = Window.partitionBy("team").orderBy("match_date", "match_id").rowsBetween(-n, -1)
     gd = F.col("goals_for") - F.col("goals_against")
     win = (F.col("goals_for") > F.col("goals_against")).cast("int")
     stats = appearances.select(
-        "match_id", "is_home", "team", "match_date",
+        "match_id", "is_home", "team", "match_date", *keep,
         F.count(F.lit(1)).over(w).alias("_n"),
         F.coalesce(F.sum("points").over(w), F.lit(0)).alias("_pts"),
         F.coalesce(F.sum(gd).over(w), F.lit(0)).alias("_gd"),
         F.coalesce(F.sum(win).over(w), F.lit(0)).alias("_wins"))
     if mode == STRICT_DATE:
-        stats = stats.select("match_id", "is_home", "team", "match_date",
+        stats = stats.select("match_id", "is_home", "team", "match_date", *keep,
                              *[_first_of_day(F.col(c), ["team"]).alias(c) for c in ("_n", "_pts", "_gd", "_wins")])
     found = F.col("_n").cast("int")
     return stats.select(
-        "match_id", "is_home", "team", "match_date",
+        "match_id", "is_home", "team", "match_date", *keep,
         found.alias("matches_found"),
         F.col("_pts").cast("int").alias("form_points"),
         F.when(found > 0, F.col("_gd") / found).otherwise(F.lit(0.0)).alias("goal_diff_avg"),
@@ -83,7 +84,7 @@ def _pair_keys(history: DataFrame) -> DataFrame:
         "_home_is_lo", F.col("home_team") == F.col("_lo"))
 
 
-def h2h_points(history: DataFrame, n: int = 5, mode: str = STRICT_DATE) -> DataFrame:
+def h2h_points(history: DataFrame, n: int = 5, mode: str = STRICT_DATE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Head-to-head points gap over the pair's last ``n`` earlier meetings, either venue.
 
     ``h2h_points_diff`` = 3 x (wins - losses) of this match's home team.
@@ -106,16 +107,17 @@ def h2h_points(history: DataFrame, n: int = 5, mode: str = STRICT_DATE) -> DataF
         "_draw_lo_host": F.sum((draw & F.col("_home_is_lo")).cast("int")).over(w),
         "_draw_hi_host": F.sum((draw & ~F.col("_home_is_lo")).cast("int")).over(w),
     }
-    stats = t.select("match_id", "match_date", "_lo", "_hi", "_home_is_lo",
+    carry = [c for c in keep if c not in ("match_id", "match_date")]
+    stats = t.select("match_id", "match_date", "_lo", "_hi", "_home_is_lo", *carry,
                      *[F.coalesce(v, F.lit(0)).alias(k) for k, v in sums.items()])
     if mode == STRICT_DATE:
-        stats = stats.select("match_id", "match_date", "_lo", "_hi", "_home_is_lo",
+        stats = stats.select("match_id", "match_date", "_lo", "_hi", "_home_is_lo", *carry,
                              *[_first_of_day(F.col(k), ["_lo", "_hi"]).alias(k) for k in sums])
     home_net = F.when(F.col("_home_is_lo"), F.col("_lo_net")).otherwise(-F.col("_lo_net"))
     draws = F.when(F.col("_home_is_lo"), F.col("_draw_lo_host") - F.col("_draw_hi_host")).otherwise(
         F.col("_draw_hi_host") - F.col("_draw_lo_host"))
     return stats.select(
-        "match_id",
+        "match_id", *([c for c in ("match_date",) if keep] + carry),
         F.col("_cnt").cast("int").alias("h2h_meetings"),
         (F.lit(3) * home_net).cast("int").alias("h2h_points_diff"),
         (F.lit(3) * F.col("_host_net") + draws).cast("int").alias("h2h_points_diff_host"))
@@ -153,9 +155,13 @@ def venue_goal_avg(history: DataFrame, n: int = 5, include_current: bool = False
         F.coalesce(F.avg(F.col("away_score").cast("double")).over(wa), F.lit(0.0)).alias("away_avg_goals"))
 
 
-def sides_to_match(team_rows: DataFrame, columns: list[str], prefixes=("home_", "away_")) -> DataFrame:
-    """Fold two side rows (is_home true/false) back into one row per match_id."""
-    aggs = []
+def sides_to_match(team_rows: DataFrame, columns: list[str], prefixes=("home_", "away_"),
+                   carry: tuple[str, ...] = ()) -> DataFrame:
+    """Fold two side rows (is_home true/false) back into one row per match_id.
+
+    ``carry`` columns hold the same value on both side rows and are kept once.
+    """
+    aggs = [F.first(c).alias(c) for c in carry]
     for c in columns:
         aggs.append(F.max_by(F.col(c), F.col("is_home").cast("int")).alias(prefixes[0] + c))
         aggs.append(F.min_by(F.col(c), F.col("is_home").cast("int")).alias(prefixes[1] + c))
@@ -195,15 +201,17 @@ def attach_asof_rank(matches: DataFrame, rankings: DataFrame) -> DataFrame:
     before match_date (``rankings`` holds one row per team and date, the latest
     correction); null when none, or when that snapshot's rank is null.
     """
-    probes = matches.select("match_id", "match_date",
+    cols = matches.columns
+    probes = matches.select("match_id", "match_date", F.struct(*cols).alias("_m"),
                             F.inline(F.array(
                                 F.struct(F.lit(True).alias("is_home"), F.col("home_team").alias("team")),
                                 F.struct(F.lit(False).alias("is_home"), F.col("away_team").alias("team")))))
     ranked = asof_last(probes, rankings.select("team_name", "rank_date", F.col("team_rank").alias("rank"), "seq"),
                        key="team", probe_time="match_date", fact_time="rank_date",
                        payload=["rank", "rank_date"], fact_seq="seq", fact_key="team_name")
-    per_match = sides_to_match(ranked, ["rank", "rank_date"])
-    return matches.join(per_match, "match_id", "left")
+    per_match = sides_to_match(ranked, ["rank", "rank_date"], carry=("_m",))
+    return per_match.select(*[F.col("_m")[c].alias(c) for c in cols],
+                            "home_rank", "home_rank_date", "away_rank", "away_rank_date")
 
 
 def chronological_numbering(df: DataFrame, date_col: str = "match_date", id_col: str = "match_id") -> DataFrame:
