@@ -169,7 +169,8 @@ def sides_to_match(team_rows: DataFrame, columns: list[str], prefixes=("home_",
 
 
 def asof_last(probes: DataFrame, facts: DataFrame, key: str, probe_time: str, fact_time: str,
-              payload: list[str], fact_seq: str | None = None, fact_key: str | None = None) -> DataFrame:
+              payload: list[str], fact_seq: str | None = None, fact_key: str | None = None,
+              chunk=None) -> DataFrame:
     """Backward as-of join: each probe gets the latest fact of its key dated strictly before it.
 
     Probes and facts are unioned and ordered by (time, kind, seq) within the key,
@@ -177,20 +178,41 @@ def asof_last(probes: DataFrame, facts: DataFrame, key: str, probe_time: str, fa
     The payload travels as one struct, so ``last(ignorenulls)`` never mixes two
     facts, and a fact whose fields are null still wins (no fallback to older
     facts). Returns the probe columns plus the payload columns.
+
+    ``chunk`` (a function from the time column to a coarser time, such as its
+    month) splits a hot key: the window runs per (key, chunk), and each chunk
+    starts from a carry-in, the latest fact of the key's earlier chunks, taken
+    from a small table of one row per (key, chunk). One key holding a large
+    share of all rows is then spread over as many tasks as it has chunks.
     """
     probe_cols = probes.columns
     pay = F.struct(*[F.col(c) for c in payload])
+    pay_type = facts.select(pay.alias("x")).schema["x"].dataType
     seq = F.col(fact_seq) if fact_seq else F.lit(0).cast("long")
     p = probes.select(F.struct(*[F.col(c) for c in probe_cols]).alias("_probe"),
                       F.col(key).alias("_k"), F.col(probe_time).alias("_t"),
                       F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_seq"),
-                      F.lit(None).cast(facts.select(pay.alias("x")).schema["x"].dataType).alias("_pay"))
+                      F.lit(None).cast(pay_type).alias("_pay"))
     f = facts.select(F.lit(None).cast(p.schema["_probe"].dataType).alias("_probe"),
                      F.col(fact_key or key).alias("_k"), F.col(fact_time).alias("_t"),
                      F.lit(1).alias("_kind"), seq.alias("_seq"), pay.alias("_pay"))
-    w = (Window.partitionBy("_k").orderBy("_t", "_kind", "_seq")
+    both = p.unionByName(f)
+    keys = ["_k"]
+    if chunk is not None:
+        both = both.withColumn("_c", chunk(F.col("_t")))
+        last_in_chunk = (both.groupBy("_k", "_c")
+                         .agg(F.max_by("_pay", F.when(F.col("_kind") == 1, F.struct("_t", "_seq"))).alias("_last")))
+        wc = Window.partitionBy("_k").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+        carry = last_in_chunk.select("_k", "_c", F.last("_last", ignorenulls=True).over(wc).alias("_pay"))
+        seeds = carry.filter(F.col("_pay").isNotNull()).select(
+            F.lit(None).cast(p.schema["_probe"].dataType).alias("_probe"), "_k",
+            F.lit(None).cast(p.schema["_t"].dataType).alias("_t"), F.lit(-1).alias("_kind"),
+            F.lit(None).cast("long").alias("_seq"), "_pay", "_c")
+        both = both.unionByName(seeds)
+        keys = ["_k", "_c"]
+    w = (Window.partitionBy(*keys).orderBy(F.col("_t").asc_nulls_first(), "_kind", "_seq")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = p.unionByName(f).withColumn("_pay", F.last("_pay", ignorenulls=True).over(w))
+    joined = both.withColumn("_pay", F.last("_pay", ignorenulls=True).over(w))
     return joined.filter(F.col("_kind") == 0).select("_probe.*", *[F.col("_pay")[c].alias(c) for c in payload])
 
 

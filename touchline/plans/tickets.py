@@ -66,10 +66,8 @@ def grade_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _settled(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tickets(spark, data_dir)
-    verdicts = tickets.validate(t, account_balance_history(spark, data_dir))
-    graded = tickets.grade(tickets.kept_legs(t), final_scores(spark, data_dir))
-    return tickets.settle(verdicts, graded, tickets.price(t))
+    return tickets.settle_all(_tickets(spark, data_dir), account_balance_history(spark, data_dir),
+                              final_scores(spark, data_dir))
 
 
 def settle_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
