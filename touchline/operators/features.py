@@ -152,15 +152,19 @@ def rated_raw(hist: DataFrame, home_adv: float = 100.0) -> DataFrame:
 
 
 def rated_features(hist: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Ten standardised rated features per played match, and the scaling statistics."""
-    raw = rated_raw(hist, home_adv=100.0)
+    """Ten standardised rated features per played match, and the scaling statistics.
+
+    The unscaled table is read twice (statistics, then scaling) and holds an
+    Elo fold, so it is cached rather than recomputed.
+    """
+    raw = rated_raw(hist, home_adv=100.0).cache()
     scaled, stats = scaling.standardize(raw, RATED_FEATURES)
     return scaled.select("match_id", *[F.col(c).cast("double").alias(c) for c in RATED_FEATURES], "result"), stats
 
 
 def symmetric_features(hist: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Six standardised venue-free features per played match, and the scaling statistics."""
-    raw = rated_raw(hist, home_adv=0.0)
+    raw = rated_raw(hist, home_adv=0.0).cache()
     sym = raw.select(
         "match_id", "home_elo", "away_elo",
         ((F.col("home_form") + F.col("away_form")) / 2.0).alias("avg_form"),
