@@ -113,3 +113,24 @@ def export_ticket_history_json(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = t.groupBy("account_id").agg(F.sort_array(F.collect_list(item), asc=False).alias("h"))
     return docs.select("account_id", F.transform("h", lambda x: F.struct(
         x["date"].alias("date"), x["stake"].alias("stake"), x["selections"].alias("selections"))).alias("history"))
+
+
+def run_settlement(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The settlement job with its outputs: settled tickets and verdicts written, payouts appended once.
+
+    Writes ``out_dir/settled_tickets`` (every ticket with status, payout and
+    reject reason) and appends to ``out_dir/payout_entries`` only the won
+    tickets not paid there before, so a rerun adds nothing. Returns the
+    entries appended by this run.
+    """
+    from touchline.sources import sinks
+
+    t = _tickets(spark, data_dir)
+    balances = account_balance_history(spark, data_dir)
+    settled = tickets.settle_all(t, balances, final_scores(spark, data_dir))
+    verdicts = tickets.validate(t, balances).select("ticket_id", "reject_reason")
+    sinks.write_parquet(settled.join(verdicts, "ticket_id"), f"{out_dir}/settled_tickets")
+    entries = settled.filter(F.col("status") == "won").select(
+        "ticket_id", "account_id", F.lit("payout").alias("kind"), F.col("payout").alias("amount"),
+        F.col("settled_at").alias("entry_at"))
+    return sinks.append_once(spark, entries, f"{out_dir}/payout_entries", "ticket_id")
