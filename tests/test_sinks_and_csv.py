@@ -9,6 +9,7 @@ from tests.compare import rows_of_spark
 from touchline.plans import JOBS
 from touchline.plans.tickets import run_settlement
 from touchline.sources import csv, sinks
+from touchline.sources.accounts import read_account_exports
 
 
 def test_feature_table_csv_round_trip(spark, sf001):
@@ -51,3 +52,23 @@ def test_csv_headers_and_bad_values(spark):
     assert both["Noviéago"].match_date is not None and both["A"].match_date is None
     assert both["C"].home_score is None and both["C"].away_score == 0 and both["C"].tournament is None
     assert both["C"].source_file == "b.csv"
+
+
+def test_account_export_round_trip_with_defaults(spark):
+    folder = tempfile.mkdtemp(prefix="accounts-")
+    # Made-up account exports: one full document, one without balance or history.
+    with open(os.path.join(folder, "a.json"), "w", encoding="utf-8") as f:
+        f.write('{"balance": 250, "history": [{"date": "01/02/2025 10:00:00", "stake": 1000, "potential": 86745.75,'
+                ' "selections": [{"id": "1", "home": "A", "away": "B", "odd": "4.1"},'
+                ' {"id": "2", "home": "C", "away": "D", "odd": "3.5"}]}]}')
+    with open(os.path.join(folder, "b.json"), "w", encoding="utf-8") as f:
+        f.write("{}")
+    rows = sorted(((r.balance, r.selection_pos, r.odd_text) for r in read_account_exports(spark, folder).collect()),
+                  key=str)
+    assert rows == sorted([(250.0, 0, "4.1"), (250.0, 1, "3.5"), (1000.0, None, None)], key=str)
+
+
+def test_fill_features(spark):
+    from touchline.operators.scaling import fill_features
+    df = spark.createDataFrame([(float("nan"),), (float("inf"),), (None,), (2.5,)], "x DOUBLE")
+    assert [r.x for r in fill_features(df, ["x"]).collect()] == [0.0, 0.0, 0.0, 2.5]

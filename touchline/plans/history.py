@@ -203,11 +203,17 @@ def tournament_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_before_cutoff(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01",
-                          first_year: int = 1990) -> DataFrame:
-    """Played matches from ``first_year`` and strictly before ``cutoff`` (pushed into the scan)."""
+                          first_year: int = 1990, teams: list[str] | None = None) -> DataFrame:
+    """Played matches from ``first_year`` and strictly before ``cutoff`` (pushed into the scan).
+
+    ``teams`` keeps only matches involving one of them, on either side.
+    """
     h = read_history(spark, data_dir)
-    return h.filter((F.col("match_date") >= F.lit(f"{first_year}-01-01").cast("date"))
-                    & (F.col("match_date") < F.lit(cutoff).cast("date")))
+    h = h.filter((F.col("match_date") >= F.lit(f"{first_year}-01-01").cast("date"))
+                 & (F.col("match_date") < F.lit(cutoff).cast("date")))
+    if teams is not None:
+        h = h.filter(F.col("home_team").isin(teams) | F.col("away_team").isin(teams))
+    return h
 
 
 def recency_weights(spark: SparkSession, data_dir: str, first_year: int = 1990) -> DataFrame:

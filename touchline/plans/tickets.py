@@ -83,15 +83,24 @@ def refund_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickets.refunds(verdicts, graded, t)
 
 
-def ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticket with a one-line summary of its kept selections and its settlement status."""
+def ticket_history(spark: SparkSession, data_dir: str, leg_status: str = "all") -> DataFrame:
+    """Each ticket with a one-line summary of its kept selections and its settlement status.
+
+    ``leg_status`` filters as the results screen does: 'all'; a leg grade
+    ('win', 'refund', 'loss', 'pending') keeps tickets with at least one such
+    leg; 'unpaid' keeps tickets not settled as won.
+    """
     t = tickets.with_kept_legs(_tickets(spark, data_dir))
+    if leg_status not in ("all", "unpaid"):
+        graded = tickets.grade(tickets.kept_legs(_tickets(spark, data_dir)), final_scores(spark, data_dir))
+        t = t.join(graded.filter(F.col("status") == leg_status).select("ticket_id").distinct(), "ticket_id", "left_semi")
     summary = F.array_join(F.transform("kept", lambda x: F.concat(
         x["home"], F.lit(" vs "), x["away"], F.lit(" ("), x["odd_text"], F.lit(")"))), ", ")
     s = settle_tickets(spark, data_dir).select("ticket_id", "status")
     return (t.select("ticket_id", "account_id", "placed_at", "bet_date", "stake",
                      F.size("kept").cast("int").alias("n_legs"), summary.alias("summary"))
             .join(s, "ticket_id")
+            .filter(F.lit(leg_status != "unpaid") | (F.col("status") != "won"))
             .select("ticket_id", "account_id", "placed_at", "bet_date", "stake", "n_legs", "status", "summary"))
 
 

@@ -74,3 +74,28 @@ def final_scores(reports: DataFrame) -> DataFrame:
     return agg.filter(F.col("_any") == 1).select(
         "match_id", F.col("b.home_score").alias("home_score"), F.col("b.away_score").alias("away_score"),
         F.col("b.report_id").alias("report_id"), F.col("b.reported_at").alias("reported_at"), "n_reports")
+
+
+ACCOUNT_EXPORT = (
+    "balance DOUBLE, history ARRAY<STRUCT<date: STRING, stake: DOUBLE, potential: DOUBLE, "
+    "selections: ARRAY<STRUCT<id: STRING, home: STRING, away: STRING, odd: STRING>>>>"
+)
+
+
+def read_account_exports(spark, path: str, opening_balance: float = 1000.0) -> DataFrame:
+    """Account JSON exports (one nested document per file or line) as one row per selection.
+
+    A missing balance defaults to ``opening_balance`` and a missing history to
+    no tickets; each ticket keeps its position (newest first as exported) and
+    each selection its position on the ticket.
+    """
+    docs = (spark.read.schema(ACCOUNT_EXPORT).option("multiLine", True).json(path)
+            .withColumn("account_file", F.input_file_name()))
+    docs = docs.select("account_file", F.coalesce("balance", F.lit(opening_balance)).alias("balance"),
+                       F.posexplode_outer(F.coalesce("history", F.array())).alias("ticket_pos", "t"))
+    return docs.select("account_file", "balance", "ticket_pos", F.col("t.date").alias("bet_date"),
+                       F.col("t.stake").alias("stake"), F.col("t.potential").alias("potential"),
+                       F.posexplode_outer("t.selections").alias("selection_pos", "s")).select(
+        "account_file", "balance", "ticket_pos", "bet_date", "stake", "potential", "selection_pos",
+        F.col("s.id").alias("match_id_text"), F.col("s.home").alias("home"), F.col("s.away").alias("away"),
+        F.col("s.odd").alias("odd_text"))
