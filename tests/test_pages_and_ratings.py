@@ -108,3 +108,22 @@ def test_elo_matches_a_plain_loop(spark, sf001):
     sweep = JOBS["elo_parameter_sweep"](spark, sf001).filter("k = 20 AND home_adv = 100").collect()
     assert {r.team: r.final_elo for r in sweep} == pytest.approx(ratings, abs=1e-9)
     assert sum(ratings.values()) == pytest.approx(1500.0 * len(ratings))
+
+
+def test_elo_per_pool_equals_one_fold(spark):
+    import datetime as dt
+    from touchline.operators import ratings
+    # Two groups of made-up teams that never meet, interleaved in time.
+    rows = []
+    for i in range(40):
+        day = dt.date(2020, 1, 1) + dt.timedelta(days=i)
+        rows.append((2 * i, day, f"N{i % 3}", f"N{(i + 1) % 3}", i % 4, i % 3))
+        rows.append((2 * i + 1, day, f"S{i % 4}", f"S{(i + 1) % 4}", i % 2, (i + 1) % 3))
+    h = spark.createDataFrame(rows, "match_id BIGINT, match_date DATE, home_team STRING, away_team STRING, "
+                                    "home_score INT, away_score INT")
+    pools = ratings.team_pools(h)
+    assert pools.select("pool").distinct().count() == 2
+    pooled = h.join(pools.withColumnRenamed("team", "home_team"), "home_team")
+    a = {r.match_id: r.home_elo_pre for r in ratings.elo_history(h).collect()}
+    b = {r.match_id: r.home_elo_pre for r in ratings.elo_history(pooled, pool="pool").collect()}
+    assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], abs=1e-9) for k in a)

@@ -113,8 +113,17 @@ def identity_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sequential Elo (k 20, start 1500, home advantage 100): both ratings before and after each match."""
-    return ratings.elo_history(read_history(spark, data_dir))
+    """Sequential Elo (k 20, start 1500, home advantage 100): both ratings before and after each match.
+
+    With the session setting ``touchline.elo.pools=components`` the teams are
+    first split into connected components and each component is folded in
+    parallel (same ratings; useful when the history holds disjoint leagues).
+    """
+    hist = read_history(spark, data_dir)
+    if spark.conf.get("touchline.elo.pools", "single") == "components":
+        pools = ratings.team_pools(hist).withColumnRenamed("team", "home_team")
+        return ratings.elo_history(hist.join(pools, "home_team"), pool="pool")
+    return ratings.elo_history(hist)
 
 
 ELO_GRID_K = (10, 20, 30, 40)
