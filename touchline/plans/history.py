@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from touchline.functions import outcome, tournament_importance as importance_expr
 from touchline.functions.outcomes import encode_outcome
 from touchline.operators import features, ratings, temporal
+from touchline.plans.store import save_table
 from touchline.sources.tables import read_history, read_matches, read_rankings, read_table
 
 
@@ -96,19 +97,22 @@ def fixture_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rated_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten standardised pre-match features (Elo with home advantage, form, h2h wins, rates)."""
-    scaled, _ = features.rated_features(read_history(spark, data_dir))
+    scaled, stats = features.rated_features(read_history(spark, data_dir))
+    save_table(stats, spark, "rated_feature_table", data_dir, "scaler")
     return scaled
 
 
 def symmetric_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six standardised venue-free features (Elo without home advantage, side averages, h2h total)."""
-    scaled, _ = features.symmetric_features(read_history(spark, data_dir))
+    scaled, stats = features.symmetric_features(read_history(spark, data_dir))
+    save_table(stats, spark, "symmetric_feature_table", data_dir, "scaler")
     return scaled
 
 
 def identity_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team ids, venue goal averages, recency weight, goal difference and label per played match."""
-    table, _ = features.identity_features(read_history(spark, data_dir))
+    table, vocab = features.identity_features(read_history(spark, data_dir))
+    save_table(vocab, spark, "identity_feature_table", data_dir, "vocabulary")
     return table
 
 
@@ -250,6 +254,7 @@ def encode_team_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stable alphabetical team ids from played history; -1 for names never in a played match."""
     m = read_matches(spark, data_dir)
     vocab = features.team_vocabulary(m.filter(F.col("played")))
+    save_table(vocab, spark, "encode_team_ids", data_dir, "vocabulary")
     names = m.select(F.explode(F.array("home_team", "away_team")).alias("team")).filter(
         F.col("team").isNotNull()).distinct()
     return (names.join(vocab, "team", "left")

@@ -13,8 +13,6 @@ reloaded by the serving jobs.
 
 from __future__ import annotations
 
-import hashlib
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import vector_to_array
@@ -26,7 +24,7 @@ from touchline.functions.probability import margin_call, margin_probabilities
 from touchline.operators import features, markets, metrics, models, scaling, splits, temporal
 from touchline.operators.models import NEURAL_LABELS, TREE_LABELS, BoostParams
 from touchline.plans import history
-from touchline.session import ensure_checkpoint_dir
+from touchline.plans.store import artifact_dir, save_table
 from touchline.sources.tables import read_history, read_matches
 
 FULL = "full"
@@ -54,8 +52,7 @@ def scaled_trees(spark: SparkSession, n: int) -> int:
 
 
 def model_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/models/{name}/{digest}-{budget(spark)}"
+    return artifact_dir(spark, name, data_dir, budget(spark))
 
 
 def _flagship(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +85,9 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship features standardised with statistics of the chronological training rows only."""
     ft = splits.chronological_split(_flagship(spark, data_dir))
-    z, _ = scaling.standardize(ft, features.RANKED_FEATURES, fit_rows=ft.filter(F.col("split") == "train"),
-                               prefix="z_")
+    z, stats = scaling.standardize(ft, features.RANKED_FEATURES, fit_rows=ft.filter(F.col("split") == "train"),
+                                   prefix="z_")
+    save_table(stats, spark, "standardize_features", data_dir, "scaler")
     return z.select("match_id", "split", *[f"z_{c}" for c in features.RANKED_FEATURES])
 
 
