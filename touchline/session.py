@@ -32,21 +32,13 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "touch
     return spark
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A sub-folder of the cluster's shared ``spark.checkpoint.dir`` for lineage cuts and stream state.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Return the session's checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs never fall back to a machine-local folder: a session without the
-    setting is a configuration error.
+    Only a local session without the setting (tests, a laptop) gets a fresh
+    scratch folder; on a cluster the setting must name shared storage, since
+    models, stream state and lineage cuts are read back by other machines.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
-    spark.sparkContext.setCheckpointDir(base)
-    return base.rstrip("/") + "/" + name
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a scratch one only when unset (local runs)."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
@@ -54,6 +46,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder (models and stream state are kept there)")
     folder = tempfile.mkdtemp(prefix="touchline-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
