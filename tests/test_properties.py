@@ -49,3 +49,12 @@ def test_flagship_does_not_depend_on_partitioning_or_row_order(spark, sf001):
     shuffled_m = m.withColumn("_o", F.rand(seed=random.randint(0, 99))).repartition(7).orderBy("_o").drop("_o")
     b = sorted(features.ranked_features(shuffled_m, r.repartition(3)).collect())
     assert a == b
+
+
+@pytest.mark.parametrize("mode", [temporal.STRICT_DATE, temporal.PRIOR_ROW])
+def test_chunked_form_windows_equal_plain_ones(spark, sf001, mode):
+    from touchline.sources.tables import read_history
+    app = temporal.team_appearances(read_history(spark, sf001))
+    plain = sorted(temporal.rolling_form(app, 5, mode).collect())
+    monthly = sorted(temporal.rolling_form(app, 5, mode, chunk=lambda d: F.date_trunc("month", d)).collect())
+    assert plain == monthly

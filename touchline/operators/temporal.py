@@ -47,28 +47,43 @@ def _first_of_day(col: Column, keys: list[str]) -> Column:
     return F.first(col).over(Window.partitionBy(*keys, "match_date").orderBy("match_id"))
 
 
-def rolling_form(appearances: DataFrame, n: int = 5, mode: str = STRICT_DATE, keep: tuple[str, ...] = ()) -> DataFrame:
+def rolling_form(appearances: DataFrame, n: int = 5, mode: str = STRICT_DATE, keep: tuple[str, ...] = (),
+                 chunk=None) -> DataFrame:
     """Form windows of each team row over its previous ``n`` matches (either venue).
 
     Returns match_id, is_home, team, matches_found, form_points, goal_diff_avg,
     goal_rate_diff and win_rate (plus the ``keep`` columns); all 0 when there
     is no earlier match. ``goal_diff_avg`` divides by the matches found,
     ``goal_rate_diff`` by ``n``.
+
+    ``chunk`` (a function of the date, such as its year) splits each team's
+    rows into time chunks windowed separately, each preceded by a halo of the
+    team's last ``n`` rows before the chunk, so one team holding a large share
+    of all rows spreads over many tasks with the same results.
     """
-    w = Window.partitionBy("team").orderBy("match_date", "match_id").rowsBetween(-n, -1)
-    gd = F.col("goals_for") - F.col("goals_against")
-    win = (F.col("goals_for") > F.col("goals_against")).cast("int")
-    stats = appearances.select(
+    t = appearances.select(
         "match_id", "is_home", "team", "match_date", *keep,
+        F.col("points").cast("int").alias("_pv"),
+        (F.col("goals_for") - F.col("goals_against")).alias("_gv"),
+        (F.col("goals_for") > F.col("goals_against")).cast("int").alias("_wv"),
+        F.lit(False).alias("_halo"))
+    keys = ["team"]
+    if chunk is not None:
+        t = t.withColumn("_c", chunk(F.col("match_date")))
+        t = t.unionByName(_halo_rows(t, n, ["_pv", "_gv", "_wv"]), allowMissingColumns=True)
+        keys = ["team", "_c"]
+    w = Window.partitionBy(*keys).orderBy("match_date", "match_id").rowsBetween(-n, -1)
+    stats = t.select(
+        "match_id", "is_home", "team", "match_date", "_halo", *keys[1:], *keep,
         F.count(F.lit(1)).over(w).alias("_n"),
-        F.coalesce(F.sum("points").over(w), F.lit(0)).alias("_pts"),
-        F.coalesce(F.sum(gd).over(w), F.lit(0)).alias("_gd"),
-        F.coalesce(F.sum(win).over(w), F.lit(0)).alias("_wins"))
+        F.coalesce(F.sum("_pv").over(w), F.lit(0)).alias("_pts"),
+        F.coalesce(F.sum("_gv").over(w), F.lit(0)).alias("_gd"),
+        F.coalesce(F.sum("_wv").over(w), F.lit(0)).alias("_wins"))
     if mode == STRICT_DATE:
-        stats = stats.select("match_id", "is_home", "team", "match_date", *keep,
-                             *[_first_of_day(F.col(c), ["team"]).alias(c) for c in ("_n", "_pts", "_gd", "_wins")])
+        stats = stats.select("match_id", "is_home", "team", "match_date", "_halo", *keep,
+                             *[_first_of_day(F.col(c), keys).alias(c) for c in ("_n", "_pts", "_gd", "_wins")])
     found = F.col("_n").cast("int")
-    return stats.select(
+    return stats.filter(~F.col("_halo")).select(
         "match_id", "is_home", "team", "match_date", *keep,
         found.alias("matches_found"),
         F.col("_pts").cast("int").alias("form_points"),
@@ -77,6 +92,27 @@ def rolling_form(appearances: DataFrame, n: int = 5, mode: str = STRICT_DATE, ke
         F.when(found > 0, F.col("_wins") / found).otherwise(F.lit(0.0)).alias("win_rate"))
 
 
+def _halo_rows(t: DataFrame, n: int, values: list[str]) -> DataFrame:
+    """For each (team, chunk), the team's last ``n`` rows before the chunk, tagged with that chunk.
+
+    They are the last ``n`` among the tails (last ``n`` rows) of the team's
+    earlier chunks, and a tail row can only be needed by the next ``n``
+    chunks of its team (each chunk in between holds at least one row), so
+    only small tables are joined.
+    """
+    newest = Window.partitionBy("team", "_c").orderBy(F.desc("match_date"), F.desc("match_id"))
+    tail = (t.filter(~F.col("_halo")).select("team", "_c", "match_date", "match_id", *values)
+            .withColumn("_r", F.row_number().over(newest)).filter(F.col("_r") <= n).drop("_r"))
+    per_team = Window.partitionBy("team").orderBy("_c")
+    nxt = (t.select("team", "_c").distinct()
+           .select("team", "_c", F.array(*[F.lead("_c", i).over(per_team) for i in range(1, n + 1)]).alias("_next")))
+    halo = (tail.join(nxt, ["team", "_c"])
+            .select("team", F.explode(F.filter("_next", lambda x: x.isNotNull())).alias("_c"), "match_date",
+                    "match_id", *values))
+    return (halo.withColumn("_r", F.row_number().over(newest)).filter(F.col("_r") <= n).drop("_r")
+            .withColumn("_halo", F.lit(True)))
+
+
 def _pair_keys(history: DataFrame) -> DataFrame:
     lo = F.least("home_team", "away_team")
     hi = F.greatest("home_team", "away_team")

@@ -44,7 +44,8 @@ def team_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _form(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     app = temporal.team_appearances(read_history(spark, data_dir))
-    return temporal.rolling_form(app, 5, mode).select(
+    # Windowed per (team, year) with a halo of earlier matches: a very busy team spreads over many tasks.
+    return temporal.rolling_form(app, 5, mode, chunk=lambda d: F.year(d)).select(
         "match_id", "is_home", "team", "matches_found", "form_points", "goal_diff_avg",
         "goal_rate_diff", "win_rate")
 
