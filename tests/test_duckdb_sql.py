@@ -3,16 +3,16 @@
 import pytest
 
 from tests.compare import assert_same_rows, duck
-from touchline.plans import JOBS, reference_sql_all
+from touchline.plans import JOBS, duckdb_sql_all
 
-CASES = sorted(reference_sql_all().items())
+CASES = sorted(duckdb_sql_all().items())
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_duckdb_sql(spark, sf001, name, sql):
     assert_same_rows(JOBS[name](spark, sf001), duck(sf001), sql)
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, sql):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd_dir, name, sql):
     assert_same_rows(JOBS[name](spark, odd_dir), duck(odd_dir), sql)

@@ -1,7 +1,7 @@
 """Named jobs, each ``job(spark, data_dir) -> DataFrame`` over the project's Parquet tables.
 
 ``JOBS`` maps every job name to its function (used by the command line);
-``reference_sql(name)`` returns the independent DuckDB statement that states
+``duckdb_sql(name)`` returns the independent DuckDB statement that states
 what a deterministic job returns, where one exists (``sql/NAME.sql``).
 """
 
@@ -59,16 +59,16 @@ JOBS.update({
 })
 
 
-def reference_sql(name: str) -> str | None:
+def duckdb_sql(name: str) -> str | None:
     """The DuckDB statement for job ``name`` over views named after the tables, or None."""
     path = resources.files("touchline.plans").joinpath("sql", f"{name}.sql")
     return path.read_text(encoding="utf-8") if path.is_file() else None
 
 
-def reference_sql_all() -> dict[str, str]:
+def duckdb_sql_all() -> dict[str, str]:
     out = {}
     for name in JOBS:
-        sql = reference_sql(name)
+        sql = duckdb_sql(name)
         if sql is not None:
             out[name] = sql
     return out
