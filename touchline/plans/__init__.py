@@ -38,6 +38,7 @@ JOBS.update({
         "ingest_bet_tickets", "ingest_ledger_entries", "final_scores", "account_balance_history",
         "account_statement", "dedupe_ticket_legs", "price_tickets", "validate_tickets", "grade_legs",
         "settle_tickets", "refund_legs", "ticket_history", "ticket_settlement_run", "export_ticket_history_json",
+        "settlement_ledger_reconciliation",
     ]
 })
 

@@ -143,3 +143,30 @@ def run_settlement(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
         "ticket_id", "account_id", F.lit("payout").alias("kind"), F.col("payout").alias("amount"),
         F.col("settled_at").alias("entry_at"))
     return sinks.append_once(spark, entries, f"{out_dir}/payout_entries", "ticket_id")
+
+
+def settlement_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticket, payouts the ledger recorded against the payout settlement computes.
+
+    One row per ticket that is won by settlement or has payout entries in the
+    ledger: recorded (sum of valid 'payout' entries for the ticket), computed
+    (settlement payout, 0 unless won), difference (recorded - computed) and a
+    verdict: 'match', 'underpaid', 'overpaid', 'unrecorded' (won but nothing
+    recorded) or 'unexpected' (recorded but not won).
+    """
+    entries = _ledger(spark, data_dir).filter((F.col("kind") == "payout") & F.col("valid")
+                                             & F.col("ticket_id").isNotNull())
+    recorded = entries.groupBy("ticket_id").agg(F.sum("amount_value").alias("recorded"),
+                                                F.first("account_id").alias("_acct"))
+    computed = _settled(spark, data_dir).select("ticket_id", "account_id", "status", F.col("payout").alias("computed"))
+    j = computed.join(recorded, "ticket_id", "full")
+    rec = F.coalesce(F.col("recorded"), F.lit(0).cast("decimal(28,2)"))
+    comp = F.coalesce(F.col("computed"), F.lit(0).cast("decimal(22,2)"))
+    diff = (rec - comp).cast("decimal(28,2)")
+    verdict = (F.when(F.col("recorded").isNull(), "unrecorded")
+               .when(F.coalesce(F.col("status"), F.lit("")) != "won", "unexpected")
+               .when(diff == 0, "match").when(diff < 0, "underpaid").otherwise("overpaid"))
+    return (j.filter((F.col("status") == "won") | F.col("recorded").isNotNull())
+            .select("ticket_id", F.coalesce("account_id", "_acct").alias("account_id"),
+                    rec.cast("decimal(28,2)").alias("recorded"), comp.cast("decimal(28,2)").alias("computed"),
+                    diff.alias("difference"), verdict.alias("verdict")))
