@@ -92,22 +92,23 @@ def rolling_form(appearances: DataFrame, n: int = 5, mode: str = STRICT_DATE, ke
         F.when(found > 0, F.col("_wins") / found).otherwise(F.lit(0.0)).alias("win_rate"))
 
 
-def _halo_rows(t: DataFrame, n: int, values: list[str]) -> DataFrame:
-    """For each (team, chunk), the team's last ``n`` rows before the chunk, tagged with that chunk.
+def _halo_rows(t: DataFrame, n: int, values: list[str], keys: tuple[str, ...] = ("team",)) -> DataFrame:
+    """For each (key, chunk), the key's last ``n`` rows before the chunk, tagged with that chunk.
 
-    They are the last ``n`` among the tails (last ``n`` rows) of the team's
+    They are the last ``n`` among the tails (last ``n`` rows) of the key's
     earlier chunks, and a tail row can only be needed by the next ``n``
-    chunks of its team (each chunk in between holds at least one row), so
+    chunks of its key (each chunk in between holds at least one row), so
     only small tables are joined.
     """
-    newest = Window.partitionBy("team", "_c").orderBy(F.desc("match_date"), F.desc("match_id"))
-    tail = (t.filter(~F.col("_halo")).select("team", "_c", "match_date", "match_id", *values)
+    keys = list(keys)
+    newest = Window.partitionBy(*keys, "_c").orderBy(F.desc("match_date"), F.desc("match_id"))
+    tail = (t.filter(~F.col("_halo")).select(*keys, "_c", "match_date", "match_id", *values)
             .withColumn("_r", F.row_number().over(newest)).filter(F.col("_r") <= n).drop("_r"))
-    per_team = Window.partitionBy("team").orderBy("_c")
-    nxt = (t.select("team", "_c").distinct()
-           .select("team", "_c", F.array(*[F.lead("_c", i).over(per_team) for i in range(1, n + 1)]).alias("_next")))
-    halo = (tail.join(nxt, ["team", "_c"])
-            .select("team", F.explode(F.filter("_next", lambda x: x.isNotNull())).alias("_c"), "match_date",
+    per_key = Window.partitionBy(*keys).orderBy("_c")
+    nxt = (t.select(*keys, "_c").distinct()
+           .select(*keys, "_c", F.array(*[F.lead("_c", i).over(per_key) for i in range(1, n + 1)]).alias("_next")))
+    halo = (tail.join(nxt, [*keys, "_c"])
+            .select(*keys, F.explode(F.filter("_next", lambda x: x.isNotNull())).alias("_c"), "match_date",
                     "match_id", *values))
     return (halo.withColumn("_r", F.row_number().over(newest)).filter(F.col("_r") <= n).drop("_r")
             .withColumn("_halo", F.lit(True)))
@@ -120,35 +121,48 @@ def _pair_keys(history: DataFrame) -> DataFrame:
         "_home_is_lo", F.col("home_team") == F.col("_lo"))
 
 
-def h2h_points(history: DataFrame, n: int = 5, mode: str = STRICT_DATE, keep: tuple[str, ...] = ()) -> DataFrame:
+def h2h_points(history: DataFrame, n: int = 5, mode: str = STRICT_DATE, keep: tuple[str, ...] = (),
+               chunk=None) -> DataFrame:
     """Head-to-head points gap over the pair's last ``n`` earlier meetings, either venue.
 
     ``h2h_points_diff`` = 3 x (wins - losses) of this match's home team.
     ``h2h_points_diff_host`` is the host-credited reading: per meeting +3 if its
     host won, -3 if it lost, and for a draw +1 if this match's home team hosted
-    it, else -1.
+    it, else -1. ``chunk`` splits each pair's meetings into time chunks with a
+    halo of earlier meetings (see ``rolling_form``).
     """
     t = _pair_keys(history)
     # +1 when the meeting's host won, -1 when it lost; then seen from the lower-named team.
-    lo_sign = (F.when(F.col("home_score") > F.col("away_score"), 1)
-               .when(F.col("home_score") < F.col("away_score"), -1).otherwise(0))
-    host_sign = lo_sign
-    lo_sign = F.when(F.col("_home_is_lo"), host_sign).otherwise(-host_sign)
+    host_sign = (F.when(F.col("home_score") > F.col("away_score"), 1)
+                 .when(F.col("home_score") < F.col("away_score"), -1).otherwise(0))
     draw = F.col("home_score") == F.col("away_score")
-    w = Window.partitionBy("_lo", "_hi").orderBy("match_date", "match_id").rowsBetween(-n, -1)
+    carry = [c for c in keep if c not in ("match_id", "match_date")]
+    values = ["_ls", "_hs", "_dl", "_dh"]
+    t = t.select("match_id", "match_date", "_lo", "_hi", "_home_is_lo", *carry,
+                 F.when(F.col("_home_is_lo"), host_sign).otherwise(-host_sign).alias("_ls"),
+                 host_sign.alias("_hs"),
+                 (draw & F.col("_home_is_lo")).cast("int").alias("_dl"),
+                 (draw & ~F.col("_home_is_lo")).cast("int").alias("_dh"),
+                 F.lit(False).alias("_halo"))
+    keys = ["_lo", "_hi"]
+    if chunk is not None:
+        t = t.withColumn("_c", chunk(F.col("match_date")))
+        t = t.unionByName(_halo_rows(t, n, values, ("_lo", "_hi")), allowMissingColumns=True)
+        keys = ["_lo", "_hi", "_c"]
+    w = Window.partitionBy(*keys).orderBy("match_date", "match_id").rowsBetween(-n, -1)
     sums = {
         "_cnt": F.count(F.lit(1)).over(w),
-        "_lo_net": F.sum(lo_sign).over(w),
-        "_host_net": F.sum(host_sign).over(w),
-        "_draw_lo_host": F.sum((draw & F.col("_home_is_lo")).cast("int")).over(w),
-        "_draw_hi_host": F.sum((draw & ~F.col("_home_is_lo")).cast("int")).over(w),
+        "_lo_net": F.sum("_ls").over(w),
+        "_host_net": F.sum("_hs").over(w),
+        "_draw_lo_host": F.sum("_dl").over(w),
+        "_draw_hi_host": F.sum("_dh").over(w),
     }
-    carry = [c for c in keep if c not in ("match_id", "match_date")]
-    stats = t.select("match_id", "match_date", "_lo", "_hi", "_home_is_lo", *carry,
+    stats = t.select("match_id", "match_date", "_home_is_lo", "_halo", *keys, *carry,
                      *[F.coalesce(v, F.lit(0)).alias(k) for k, v in sums.items()])
     if mode == STRICT_DATE:
-        stats = stats.select("match_id", "match_date", "_lo", "_hi", "_home_is_lo", *carry,
-                             *[_first_of_day(F.col(k), ["_lo", "_hi"]).alias(k) for k in sums])
+        stats = stats.select("match_id", "match_date", "_home_is_lo", "_halo", *carry,
+                             *[_first_of_day(F.col(k), keys).alias(k) for k in sums])
+    stats = stats.filter(~F.col("_halo"))
     home_net = F.when(F.col("_home_is_lo"), F.col("_lo_net")).otherwise(-F.col("_lo_net"))
     draws = F.when(F.col("_home_is_lo"), F.col("_draw_lo_host") - F.col("_draw_hi_host")).otherwise(
         F.col("_draw_hi_host") - F.col("_draw_lo_host"))
@@ -176,19 +190,30 @@ def h2h_wins(history: DataFrame) -> DataFrame:
         F.when(F.col("_home_is_lo"), hi_w).otherwise(lo_w).cast("int").alias("away_h2h_wins"))
 
 
-def venue_goal_avg(history: DataFrame, n: int = 5, include_current: bool = False) -> DataFrame:
+def venue_goal_avg(history: DataFrame, n: int = 5, include_current: bool = False, chunk=None) -> DataFrame:
     """Mean goals of each side over its last ``n`` matches in the same venue role.
 
     Earlier means earlier in (date, match_id) order. With ``include_current`` the
     frame ends at the match itself (a leaky reading kept for comparison).
+    ``chunk`` splits each team's rows into time chunks with a halo of earlier
+    rows (see ``rolling_form``).
     """
     lo, hi = (-(n - 1), 0) if include_current else (-n, -1)
-    wh = Window.partitionBy("home_team").orderBy("match_date", "match_id").rowsBetween(lo, hi)
-    wa = Window.partitionBy("away_team").orderBy("match_date", "match_id").rowsBetween(lo, hi)
-    return history.select(
-        "match_id",
-        F.coalesce(F.avg(F.col("home_score").cast("double")).over(wh), F.lit(0.0)).alias("home_avg_goals"),
-        F.coalesce(F.avg(F.col("away_score").cast("double")).over(wa), F.lit(0.0)).alias("away_avg_goals"))
+
+    def side(team_col: str, goals_col: str, out: str) -> DataFrame:
+        t = history.select("match_id", "match_date", F.col(team_col).alias("team"),
+                           F.col(goals_col).cast("double").alias("_g"), F.lit(False).alias("_halo"))
+        keys = ["team"]
+        if chunk is not None:
+            t = t.withColumn("_c", chunk(F.col("match_date")))
+            t = t.unionByName(_halo_rows(t, n, ["_g"]), allowMissingColumns=True)
+            keys = ["team", "_c"]
+        w = Window.partitionBy(*keys).orderBy("match_date", "match_id").rowsBetween(lo, hi)
+        return (t.select("match_id", "_halo", F.coalesce(F.avg("_g").over(w), F.lit(0.0)).alias(out))
+                .filter(~F.col("_halo")).drop("_halo"))
+
+    return side("home_team", "home_score", "home_avg_goals").join(
+        side("away_team", "away_score", "away_avg_goals"), "match_id")
 
 
 def sides_to_match(team_rows: DataFrame, columns: list[str], prefixes=("home_", "away_"),

@@ -16,6 +16,11 @@ from touchline.plans.store import save_table
 from touchline.sources.tables import read_history, read_matches, read_rankings, read_table
 
 
+def _year_chunk(d):
+    """Time chunk of the skew-safe windows: the calendar year."""
+    return F.year(d)
+
+
 def ingest_match_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean matches table: one row per match_id, with ``played`` and the ``outcome`` name."""
     return read_matches(spark, data_dir).select(
@@ -45,7 +50,7 @@ def team_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
 def _form(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     app = temporal.team_appearances(read_history(spark, data_dir))
     # Windowed per (team, year) with a halo of earlier matches: a very busy team spreads over many tasks.
-    return temporal.rolling_form(app, 5, mode, chunk=lambda d: F.year(d)).select(
+    return temporal.rolling_form(app, 5, mode, chunk=_year_chunk).select(
         "match_id", "is_home", "team", "matches_found", "form_points", "goal_diff_avg",
         "goal_rate_diff", "win_rate")
 
@@ -62,7 +67,7 @@ def team_recent_form_prior_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def h2h_points_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head-to-head points gap over the last five strictly earlier meetings, both readings."""
-    return temporal.h2h_points(read_history(spark, data_dir), 5, temporal.STRICT_DATE)
+    return temporal.h2h_points(read_history(spark, data_dir), 5, temporal.STRICT_DATE, chunk=_year_chunk)
 
 
 def h2h_wins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +78,8 @@ def h2h_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_goal_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean goals in the last five matches at the same venue role, without and with the match itself."""
     hist = read_history(spark, data_dir)
-    excl = temporal.venue_goal_avg(hist, 5, include_current=False)
-    incl = temporal.venue_goal_avg(hist, 5, include_current=True).select(
+    excl = temporal.venue_goal_avg(hist, 5, include_current=False, chunk=_year_chunk)
+    incl = temporal.venue_goal_avg(hist, 5, include_current=True, chunk=_year_chunk).select(
         "match_id", F.col("home_avg_goals").alias("home_avg_goals_incl"),
         F.col("away_avg_goals").alias("away_avg_goals_incl"))
     return excl.join(incl, "match_id")
