@@ -13,10 +13,12 @@ reloaded by the serving jobs.
 
 from __future__ import annotations
 
+import math
+import random
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import outcome
@@ -24,8 +26,15 @@ from touchline.functions.probability import margin_call, margin_probabilities
 from touchline.operators import features, markets, metrics, models, scaling, splits, temporal
 from touchline.operators.models import NEURAL_LABELS, TREE_LABELS, BoostParams
 from touchline.plans import history
+from touchline.plans.markets import (
+    combine_result_sources,
+    implied_probabilities,
+    known_team_fixtures,
+    latest_market_odds,
+    parse_result_lines,
+)
 from touchline.plans.store import artifact_dir, save_table
-from touchline.sources.tables import read_history, read_matches
+from touchline.sources.tables import read_history, read_matches, read_rankings
 
 FULL = "full"
 QUICK = "quick"
@@ -366,14 +375,7 @@ def blend_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model and market probabilities blended half and half, by outcome name and in the positional reading."""
     pred = predict_fixture_outcomes(spark, data_dir).filter(F.col("status") == "ok").select(
         "match_id", F.col("p_home").alias("m_home"), F.col("p_draw").alias("m_draw"), F.col("p_away").alias("m_away"))
-    market = history_market_probs(spark, data_dir)
-    return markets.blend(pred, market)
-
-
-def history_market_probs(spark: SparkSession, data_dir: str) -> DataFrame:
-    from touchline.plans.markets import implied_probabilities
-
-    return implied_probabilities(spark, data_dir)
+    return markets.blend(pred, implied_probabilities(spark, data_dir))
 
 
 def model_scoreline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,14 +391,12 @@ def model_scoreline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def betting_bot_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bot: odds board, aliases, ranked fixtures only, model and market blended, staked and settled."""
-    from touchline.plans.markets import known_team_fixtures, latest_market_odds
-
     odds = latest_market_odds(spark, data_dir)
     ok = known_team_fixtures(spark, data_dir).filter(F.col("status") == "ok")
     fx = (read_matches(spark, data_dir).join(ok.select("match_id", F.col("home_team").alias("_h"),
                                                         F.col("away_team").alias("_a")), "match_id")
           .withColumn("home_team", F.col("_h")).withColumn("away_team", F.col("_a")).drop("_h", "_a"))
-    feats = features.fixture_features(read_matches(spark, data_dir), _rankings(spark, data_dir), fixtures=fx)
+    feats = features.fixture_features(read_matches(spark, data_dir), read_rankings(spark, data_dir), fixtures=fx)
     model = _load_or_train(spark, data_dir)
     pred = model.transform(feats).select("match_id", F.col("p_home").alias("m_home"),
                                          F.col("p_draw").alias("m_draw"), F.col("p_away").alias("m_away"))
@@ -407,16 +407,8 @@ def betting_bot_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return bets.drop("match_date")
 
 
-def _rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    from touchline.sources.tables import read_rankings
-
-    return read_rankings(spark, data_dir)
-
-
 def replay_recent_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay good result lines through the team-identity network; accuracy on lines with known teams."""
-    from touchline.plans.markets import parse_result_lines
-
     z, stats, vocab = _identity_split(spark, data_dir)
     net = models.fit_network(z.filter(F.col("split") == "train"), features.IDENTITY_FEATURES, [64, 32], "result",
                              max_iter=scaled_trees(spark, 500))
@@ -444,8 +436,6 @@ def replay_recent_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _venue_asof(hist: DataFrame, lines: DataFrame) -> DataFrame:
     """Each line's venue goal averages over the last five history matches in that role before its date."""
-    from pyspark.sql import Window
-
     wh = Window.partitionBy("home_team").orderBy("match_date", "match_id").rowsBetween(-4, 0)
     wa = Window.partitionBy("away_team").orderBy("match_date", "match_id").rowsBetween(-4, 0)
     hs = hist.select("home_team", "match_date", "match_id", F.avg("home_score").over(wh).alias("v"))
@@ -476,9 +466,6 @@ def range_search_tuning(spark: SparkSession, data_dir: str, target: float = 0.58
     Stops at ``target`` mean 3-fold accuracy or ``max_trials``; the best is
     promoted only when strictly better than the incumbent configuration.
     """
-    import math
-    import random
-
     ft = _flagship(spark, data_dir).cache()
     rng = random.Random(seed)
     ranges = {"trees": (100, 1000), "depth": (2, 8), "rate": (0.005, 0.3), "row_sampling": (0.5, 1.0),
@@ -519,8 +506,6 @@ def policy_experiment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     on the rest, then applied to every unplayed fixture of the archive, whose
     six most likely scorelines are returned with the policy's probabilities.
     """
-    from touchline.plans.markets import combine_result_sources
-
     stacked = combine_result_sources(spark, data_dir)
     key = ["match_date", "home_team", "away_team", "home_score", "away_score"]
     hist = (stacked.filter(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import ledger, tickets
-from touchline.sources import accounts
+from touchline.sources import accounts, sinks
 from touchline.sources.tables import read_table
 
 
@@ -132,8 +132,6 @@ def run_settlement(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     tickets not paid there before, so a rerun adds nothing. Returns the
     entries appended by this run.
     """
-    from touchline.sources import sinks
-
     t = _tickets(spark, data_dir)
     balances = account_balance_history(spark, data_dir)
     settled = tickets.settle_all(t, balances, final_scores(spark, data_dir))
