@@ -18,7 +18,8 @@ from touchline.sources import accounts
 from touchline.streaming import common
 
 
-def start(spark: SparkSession, source: str, state: str, files_per_trigger: int | None = None) -> str:
+def start(spark: SparkSession, source: str, state: str, files_per_trigger: int | None = None,
+          checkpoint: str | None = None) -> str:
     """Run the stream over ``source`` until caught up; returns the statements table path."""
     entries_path, statements_path = f"{state}/entries", f"{state}/statements"
 
@@ -33,7 +34,7 @@ def start(spark: SparkSession, source: str, state: str, files_per_trigger: int |
         common.replace_partitions(statements, statements_path, "bucket")
 
     stream = common.file_stream(spark, source, schemas.LEDGER_ENTRIES, files_per_trigger)
-    common.run_available(stream, handle, f"{state}/checkpoint")
+    common.run_available(stream, handle, checkpoint or f"{state}/checkpoint")
     return statements_path
 
 

@@ -34,7 +34,8 @@ def _team_ratings_before(elo: DataFrame, hist: DataFrame, first_year: int) -> Da
     return sides.groupBy("team").agg(F.max_by("rating", F.struct("match_date", "match_id")).alias("rating"))
 
 
-def start(spark: SparkSession, source: str, state: str, files_per_trigger: int | None = None) -> str:
+def start(spark: SparkSession, source: str, state: str, files_per_trigger: int | None = None,
+          checkpoint: str | None = None) -> str:
     """Run the stream over ``source`` until caught up; returns the features table path."""
     hist_path, elo_path, feat_path = f"{state}/history", f"{state}/elo", f"{state}/features"
 
@@ -69,7 +70,7 @@ def start(spark: SparkSession, source: str, state: str, files_per_trigger: int |
         common.replace_partitions(out, feat_path, "year")
 
     stream = common.file_stream(spark, source, schemas.MATCH_RESULTS, files_per_trigger)
-    common.run_available(stream, handle, f"{state}/checkpoint")
+    common.run_available(stream, handle, checkpoint or f"{state}/checkpoint")
     return feat_path
 
 
