@@ -1,6 +1,7 @@
 -- Class counts of the flagship rows (played, both as-of ranks present).
 WITH h AS (SELECT DISTINCT * FROM match_results WHERE home_score IS NOT NULL AND away_score IS NOT NULL),
-rk AS (SELECT team_name, rank_date, arg_max(rank, snapshot_id) AS rank FROM rank_snapshots GROUP BY team_name, rank_date),
+rk AS (SELECT team_name, rank_date, rank FROM rank_snapshots
+       QUALIFY row_number() OVER (PARTITION BY team_name, rank_date ORDER BY snapshot_id DESC) = 1),
 r AS (SELECT h.*, hr.rank AS hrank, ar.rank AS arank FROM h
       ASOF LEFT JOIN rk hr ON hr.team_name = h.home_team AND h.match_date > hr.rank_date
       ASOF LEFT JOIN rk ar ON ar.team_name = h.away_team AND h.match_date > ar.rank_date),

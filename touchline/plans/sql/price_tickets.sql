@@ -9,5 +9,7 @@ px AS (
          coalesce(product(CASE WHEN regexp_full_match(trim(k.odd_text), '[0-9]+([.][0-9]+)?') THEN TRY_CAST(trim(k.odd_text) AS DOUBLE) ELSE 1.0 END ORDER BY k.leg_no), 1.0) AS odds_product,
          CAST(coalesce(any_value(t.stake), 0) AS DECIMAL(18,6)) AS stake_used
   FROM t LEFT JOIN kept k USING (ticket_id) GROUP BY t.ticket_id),
-priced AS (SELECT *, CAST(round(stake_used * CAST(odds_product AS DECIMAL(30,12)), 2) AS DECIMAL(22,2)) AS potential FROM px)
+priced AS (SELECT *, CAST(CASE WHEN abs(stake_used) < 10000000 AND abs(odds_product) < 1000000
+                             THEN round(CAST(stake_used AS DECIMAL(13,6)) * CAST(CAST(odds_product AS VARCHAR) AS DECIMAL(24,18)), 2)
+                             ELSE round(stake_used * CAST(odds_product AS DECIMAL(30,12)), 2) END AS DECIMAL(22,2)) AS potential FROM px)
 SELECT * FROM priced
