@@ -202,3 +202,18 @@ def test_legs_flatten_with_empty_ticket(spark):
     rows = {r.ticket_id: r for r in ticket_legs(t).collect()}
     assert rows[1].leg_no == 0 and rows[1].match_id is None
     assert rows[2].odd == Decimal("2.50") and (rows[2].predicted_home, rows[2].predicted_away) == (2, 1)
+
+
+def test_latest_ranking_correction_wins_even_when_its_rank_is_null(spark):
+    from touchline.sources.tables import clean_rankings
+    snaps = spark.createDataFrame(
+        [(1, "A", D(2020, 1, 1), 5.0, 1.0, "X"), (2, "A", D(2020, 2, 1), 3.0, 1.0, "X"),
+         (3, "A", D(2020, 2, 1), None, 1.0, "X"), (4, "B", D(2020, 2, 1), 7.0, 1.0, "X"),
+         (5, "B", D(2020, 3, 1), 6.0, 1.0, "X")], schemas.RANK_SNAPSHOTS)
+    matches = spark.createDataFrame([(10, D(2020, 3, 1), "A", "B")],
+                                    "match_id BIGINT, match_date DATE, home_team STRING, away_team STRING")
+    r = temporal.attach_asof_rank(matches, clean_rankings(snaps)).first()
+    # A's latest snapshot before the match is the null-rank correction: no fallback to older ranks.
+    assert r.home_rank is None and r.home_rank_date == D(2020, 2, 1)
+    # B's snapshot on the match day is invisible.
+    assert r.away_rank == 7.0 and r.away_rank_date == D(2020, 2, 1)
