@@ -56,7 +56,7 @@ def price_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject each ticket with the first failing check as its reason."""
-    return tickets.validate(_tickets(spark, data_dir), account_balance_history(spark, data_dir))
+    return tickets.validate(_tickets(spark, data_dir), _ledger(spark, data_dir))
 
 
 def grade_legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +66,7 @@ def grade_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _settled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tickets.settle_all(_tickets(spark, data_dir), account_balance_history(spark, data_dir),
-                              final_scores(spark, data_dir))
+    return tickets.settle_all(_tickets(spark, data_dir), _ledger(spark, data_dir), final_scores(spark, data_dir))
 
 
 def settle_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +77,7 @@ def settle_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alternative policy: each refund-graded leg of an accepted ticket returns stake / legs."""
     t = _tickets(spark, data_dir)
-    verdicts = tickets.validate(t, account_balance_history(spark, data_dir))
+    verdicts = tickets.validate(t, _ledger(spark, data_dir))
     graded = tickets.grade(tickets.kept_legs(t), final_scores(spark, data_dir))
     return tickets.refunds(verdicts, graded, t)
 
@@ -133,9 +132,9 @@ def run_settlement(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     entries appended by this run.
     """
     t = _tickets(spark, data_dir)
-    balances = account_balance_history(spark, data_dir)
-    settled = tickets.settle_all(t, balances, final_scores(spark, data_dir))
-    verdicts = tickets.validate(t, balances).select("ticket_id", "reject_reason")
+    entries = _ledger(spark, data_dir)
+    settled = tickets.settle_all(t, entries, final_scores(spark, data_dir))
+    verdicts = tickets.validate(t, entries).select("ticket_id", "reject_reason")
     sinks.write_parquet(settled.join(verdicts, "ticket_id"), f"{out_dir}/settled_tickets")
     entries = settled.filter(F.col("status") == "won").select(
         "ticket_id", "account_id", F.lit("payout").alias("kind"), F.col("payout").alias("amount"),
