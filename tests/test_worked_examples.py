@@ -217,3 +217,20 @@ def test_latest_ranking_correction_wins_even_when_its_rank_is_null(spark):
     assert r.home_rank is None and r.home_rank_date == D(2020, 2, 1)
     # B's snapshot on the match day is invisible.
     assert r.away_rank == 7.0 and r.away_rank_date == D(2020, 2, 1)
+
+
+def test_removals_and_dropped_selections_reprice(spark):
+    legs = [(1, "H", "A", "2.00", "1-0"), (2, "H", "A", "3.00", "1-1"), (3, "H", "A", "1.50", "0-2")]
+    t = _tickets(spark, [(1, 1, dt.datetime(2025, 1, 1), "x", 10.0, legs),
+                         (2, 1, dt.datetime(2025, 1, 1), "x", 10.0, legs)])
+    removals = spark.createDataFrame([(2,)], "ticket_id BIGINT")
+    drops = spark.createDataFrame([(1, 2)], "ticket_id BIGINT, leg_no INT")
+    rows = tickets.apply_removals(t, removals, drops).collect()
+    assert [(r.ticket_id, r.n_legs, r.potential, r.repriced) for r in rows] == [(1, 2, Decimal("30.00"), True)]
+
+
+def test_history_cutoff_keeps_matches_of_given_teams(spark, sf001):
+    from touchline.plans.history import history_before_cutoff
+    rows = history_before_cutoff(spark, sf001, teams=["Briikie"]).collect()
+    assert rows and all("Briikie" in (r.home_team, r.away_team) for r in rows)
+    assert all(r.match_date < D(2026, 1, 1) for r in rows)
