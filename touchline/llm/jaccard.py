@@ -5,10 +5,10 @@ n-gram among the rarest few of each. An n-gram that only one set has cannot be s
 whose rarest few are all unique are done as soon as n-grams are counted. The others are joined on
 their prefix n-grams under length, positional and suffix bounds, and each pair is verified once.
 
-Documents with equal n-gram sets form one class from the start. Within an n-gram's list, members
-are first compared with one hub; then only pairs that are not yet connected are compared. Large
-groups of near copies therefore cost a number of comparisons that grows with their size, not with
-its square, and no link between different components can be missed.
+Documents with equal n-gram sets form one class from the start. In rounds, each set is first
+compared with the one hub that it meets in most n-gram lists; then only pairs that are not yet
+connected are compared. Large groups of near copies therefore cost a number of comparisons that grows
+with their size, not with its square, and no link between different components can be missed.
 
 N-grams are 48-bit hashes in 64-bit numbers. Between the counting steps they travel in packed
 pieces: columns of sorted numbers with their bytes transposed, which compress well.
@@ -220,23 +220,36 @@ def similar_sets(docs: DataFrame, rule: Similarity = Similarity(), text: str = "
     lists = stored(sets.select("set_id", "size", "alone", "cells", F.posexplode(F.slice("grams", F.lit(1), F.col("prefix").cast("int"))).alias("at", "gram"))
                    .select("gram", "set_id", "size", "cells", (F.col("alone") + F.col("at")).alias("place")), "lists")
 
-    member = F.struct("set_id", "size", "place", "cells")
-    hubs = lists.groupBy("gram").agg(F.min(member).alias("hub"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    stars = (lists.select("gram", member.alias("other")).join(hubs, "gram").filter("hub.set_id < other.set_id")
-             .filter(_may_link("hub", "other", rule.percent))
-             .select(F.col("hub.set_id").alias("a"), F.col("other.set_id").alias("b")).distinct())
-    links = stored(_verified(stars, sets, rule.percent), "links")
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    while True:
+        mixed = stored(_mixed_lists(lists, links), "mixed")
+        found = stored(_verified(_nearest_hubs(mixed, rule.percent), sets, rule.percent), "links")
+        if found.isEmpty():
+            break
+        links = links.unionAll(found)
 
-    known = connected_components(links).withColumnRenamed("node", "set_id")
-    named = lists.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    mixed = named.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    named = named.join(mixed.select("gram"), "gram", "left_semi").select("gram", "component", member.alias("m"))
-    x, y = named.select("gram", F.col("component").alias("p"), F.col("m").alias("x")), named.select("gram", F.col("component").alias("q"), F.col("m").alias("y"))
-    crossing = (x.join(y, (x.gram == y.gram) & (F.col("p") < F.col("q")) & _may_link("x", "y", rule.percent))
+    x, y = (mixed.select("gram", F.col("component").alias(f"{name}_component"), F.col("member").alias(name)) for name in ("x", "y"))
+    crossing = (x.join(y, "gram").filter((F.col("x_component") < F.col("y_component")) & _may_link("x", "y", rule.percent))
                 .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
     return links.unionAll(_verified(crossing, sets, rule.percent))
 
 
+def _mixed_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
+    """(gram, component, member): the lists whose members aren't all connected yet."""
+    known = connected_components(links).withColumnRenamed("node", "set_id")
+    named = lists.join(known, "set_id", "left").select("gram", F.coalesce("component", "set_id").alias("component"), F.struct("set_id", "size", "place", "cells").alias("member"))
+    mixed = named.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return named.join(mixed.select("gram"), "gram", "left_semi")
+
+
+def _nearest_hubs(mixed: DataFrame, percent: int) -> DataFrame:
+    """For each set, the hub (a) of another component that it meets in most lists. A list's hub is of its smallest component."""
+    hubs = mixed.groupBy("gram").agg(F.min(F.struct("component", "member")).alias("hub")).select("gram", F.col("hub.component").alias("low"), F.col("hub.member").alias("hub"))
+    met = (mixed.join(hubs, "gram").filter((F.col("low") < F.col("component")) & _may_link("hub", "member", percent))
+           .groupBy(F.col("hub.set_id").alias("a"), F.col("member.set_id").alias("b")).agg(F.count("*").alias("n")))
+    return met.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), key: str = "doc_id", text: str = "text",
                     keep: tuple[str, ...] = ()) -> DataFrame:
     """(key, n_shingles, component_id, group_id) and columns ``keep`` for every row of ``docs``.
