@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ CELLS = 16
 # N-grams that one counting task holds, and that one packed group of pieces holds.
 GRAMS_PER_RANGE = 1_500_000
 GRAMS_PER_PIECE = 1_000_000
+# Comparing sets with single hubs goes on while more than one comparison in so many finds a link.
+WORTH = 5
 
 
 @dataclass(frozen=True)
@@ -221,12 +224,14 @@ def similar_sets(docs: DataFrame, rule: Similarity = Similarity(), text: str = "
                    .select("gram", "set_id", "size", "cells", (F.col("alone") + F.col("at")).alias("place")), "lists")
 
     links = docs.sparkSession.createDataFrame([], "a long, b long")
-    while True:
+    for turn in count():
         mixed = stored(_mixed_lists(lists, links), "mixed")
-        found = stored(_verified(_nearest_hubs(mixed, rule.percent), sets, rule.percent), "links")
-        if found.isEmpty():
-            break
+        pairs = stored(_nearest_hubs(mixed, rule.percent, turn), "pairs")
+        found = stored(_verified(pairs, sets, rule.percent), "links")
         links = links.unionAll(found)
+        if WORTH * found.count() <= pairs.count():
+            break
+    mixed = stored(_mixed_lists(lists, links), "mixed")
 
     x, y = (mixed.select("gram", F.col("component").alias(f"{name}_component"), F.col("member").alias(name)) for name in ("x", "y"))
     crossing = (x.join(y, "gram").filter((F.col("x_component") < F.col("y_component")) & _may_link("x", "y", rule.percent))
@@ -242,10 +247,15 @@ def _mixed_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
     return named.join(mixed.select("gram"), "gram", "left_semi")
 
 
-def _nearest_hubs(mixed: DataFrame, percent: int) -> DataFrame:
-    """For each set, the hub (a) of another component that it meets in most lists. A list's hub is of its smallest component."""
-    hubs = mixed.groupBy("gram").agg(F.min(F.struct("component", "member")).alias("hub")).select("gram", F.col("hub.component").alias("low"), F.col("hub.member").alias("hub"))
-    met = (mixed.join(hubs, "gram").filter((F.col("low") < F.col("component")) & _may_link("hub", "member", percent))
+def _nearest_hubs(mixed: DataFrame, percent: int, turn: int) -> DataFrame:
+    """For each set, the hub (a) of another component that it meets in most lists.
+
+    A list's hub is its first member in an order that changes with every turn, so that a set whose
+    last hub was too different meets others.
+    """
+    order = F.struct(F.xxhash64("member.set_id", F.lit(turn)).alias("order"), "component", "member")
+    hubs = mixed.groupBy("gram").agg(F.min(order).alias("hub")).select("gram", F.col("hub.component").alias("hub_component"), F.col("hub.member").alias("hub"))
+    met = (mixed.join(hubs, "gram").filter((F.col("hub_component") != F.col("component")) & _may_link("hub", "member", percent))
            .groupBy(F.col("hub.set_id").alias("a"), F.col("member.set_id").alias("b")).agg(F.count("*").alias("n")))
     return met.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")
 
