@@ -168,7 +168,7 @@ def find_licences(docs: DataFrame, text: str = "text", phrases: dict[str, str] |
             new = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(inside, prepend=-1) != 0))
             rows = [{"n_words": n, "n_phrases": 0, "phrase_labels": [], "labels": [], "score": 0.0} for n in words.counts.tolist()]
             found: dict[int, tuple[list, list]] = {}
-            for a, b in zip(new.tolist(), [*new[1:].tolist(), len(at)], strict=True):
+            for a, b in zip(new.tolist(), np.append(new[1:], len(at)).tolist(), strict=False):
                 doc = int(inside[a])
                 places, runs = templates.scan(words.hashes[at[a]:at[b - 1] + 2].tolist(), int(at[a] - words.bounds[doc]))
                 if places or runs:
