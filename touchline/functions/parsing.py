@@ -24,10 +24,18 @@ def parse_decimal_text(text: Column, target: str = "double", pattern: str = DECI
     return F.when(trimmed.rlike(pattern), trimmed.try_cast(target))
 
 
-def parse_score_pair(text: Column, pattern: str = SCORE_HYPHEN) -> tuple[Column, Column]:
-    """Trimmed 'h-a' text as two ints (both null when malformed)."""
+def parse_score_pair(text: Column, pattern: str = SCORE_HYPHEN, kind: str = "int") -> tuple[Column, Column]:
+    """Trimmed 'h-a' text as two numbers (null when malformed or too large for ``kind``)."""
     trimmed = strip_ws(text)
     ok = F.coalesce(trimmed.rlike(pattern), F.lit(False))
-    home = F.when(ok, F.regexp_extract(trimmed, pattern, 1).try_cast("int"))
-    away = F.when(ok, F.regexp_extract(trimmed, pattern, 2).try_cast("int"))
+    home = F.when(ok, F.regexp_extract(trimmed, pattern, 1).try_cast(kind))
+    away = F.when(ok, F.regexp_extract(trimmed, pattern, 2).try_cast(kind))
     return home, away
+
+
+def leg_status(prediction: Column, real_home: Column, real_away: Column) -> Column:
+    """A selection's grade against a final score: invalid, pending, win, refund (right outcome) or loss."""
+    home, away = parse_score_pair(prediction, kind="decimal(38,0)")
+    same_outcome = F.signum(home - away) == F.signum(real_home - real_away)
+    return (F.when(home.isNull() | away.isNull(), "invalid").when(real_home.isNull(), "pending")
+            .when((home == real_home) & (away == real_away), "win").when(same_outcome, "refund").otherwise("loss"))

@@ -38,7 +38,7 @@ JOBS.update({
         "ingest_bet_tickets", "ingest_ledger_entries", "final_scores", "account_balance_history",
         "account_statement", "dedupe_ticket_legs", "price_tickets", "validate_tickets", "grade_legs",
         "settle_tickets", "refund_legs", "ticket_history", "ticket_settlement_run", "export_ticket_history_json",
-        "settlement_ledger_reconciliation",
+        "settlement_ledger_reconciliation", "remove_tickets",
     ]
 })
 
@@ -46,7 +46,7 @@ JOBS.update({
 JOBS.update({
     name: getattr(models, name)
     for name in [
-        "stratified_split", "chronological_split", "standardize_features", "train_outcome_model",
+        "stratified_split", "chronological_split", "standardize_features", "fit_outcome_model", "train_outcome_model",
         "predict_fixture_outcomes", "random_forest_outcomes", "soft_vote_outcomes", "two_stage_outcomes",
         "margin_forecast", "mlp_outcomes", "reward_policy", "policy_reward_eval", "cross_validated_accuracy",
         "random_search_tuning", "range_search_tuning", "model_comparison", "blend_probabilities",

@@ -1,14 +1,11 @@
 """Model jobs: splits, scaling, outcome classifiers, margin regression, tuning, policies and serving.
 
-Training budgets follow the session setting ``touchline.ml.budget``:
-``full`` uses the project's production budgets (hundreds of trees, 50 search
-candidates), ``quick`` (the default) divides tree counts by 20 and samples at
-most two search candidates so that a job finishes in seconds on small data.
-Either way the same code, grid, seeds, splits and folds are used.
-
-Fitted models are saved under the session's shared ``spark.checkpoint.dir``,
-in a folder named after the job and a digest of the data folder, and
-reloaded by the serving jobs.
+``fit_outcome_model`` fits and saves the boosted model that the serving jobs load; they fit it
+themselves if it isn't there yet. ``train_outcome_model``, the two tuning jobs,
+``cross_validated_accuracy`` and ``model_comparison`` fit thousands of trees: plan hours for them.
+
+Fitted models are saved under the session's shared ``spark.checkpoint.dir``, in a folder named after
+the job and a digest of the data folder.
 """
 
 from __future__ import annotations
@@ -17,6 +14,7 @@ import math
 import random
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,34 +32,15 @@ from touchline.plans.markets import (
     parse_result_lines,
 )
 from touchline.plans.store import artifact_dir, save_table
+from touchline.streaming.common import table_exists
 from touchline.sources.tables import read_history, read_matches, read_rankings
 
-FULL = "full"
-QUICK = "quick"
-TREE_DIVISOR = 20
-QUICK_CANDIDATES = 2
 CV_BEST = BoostParams(trees=668, rate=0.01, depth=3, row_sampling=0.66, feature_sampling=0.94, min_gain=0.12)
 DEFAULT_BOOST = BoostParams(trees=200, rate=0.05, depth=4)
 
 
-def budget(spark: SparkSession) -> str:
-    return spark.conf.get("touchline.ml.budget", QUICK)
-
-
-def scaled(spark: SparkSession, p: BoostParams) -> BoostParams:
-    if budget(spark) == FULL:
-        return p
-    return BoostParams(max(1, p.trees // TREE_DIVISOR), p.rate, p.depth, p.row_sampling, p.feature_sampling,
-                       p.min_gain)
-
-
-def scaled_trees(spark: SparkSession, n: int) -> int:
-    """Tree or iteration count under the session's budget."""
-    return n if budget(spark) == FULL else max(1, n // TREE_DIVISOR)
-
-
 def model_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    return artifact_dir(spark, name, data_dir, budget(spark))
+    return artifact_dir(spark, name, data_dir)
 
 
 def _flagship(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,32 +105,31 @@ def _cv_accuracy(train: DataFrame, params: BoostParams, k: int = 3, weight: str
 def cross_validated_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """3-fold stratified cross-validated accuracy of the previous best boosted configuration."""
     ft = _flagship(spark, data_dir).cache()
-    rows = _cv_accuracy(ft, scaled(spark, CV_BEST))
+    rows = _cv_accuracy(ft, CV_BEST)
     total = sum(r[1] for r in rows)
     mean = sum(r[2] for r in rows) / len(rows)
     return spark.createDataFrame([(0, total, mean)] + rows, "fold INT, rows BIGINT, accuracy DOUBLE")
 
 
-def _candidates(spark: SparkSession) -> list[BoostParams]:
-    n = 50 if budget(spark) == FULL else QUICK_CANDIDATES
-    return models.sample_grid(models.SEARCH_GRID, 50, seed=42)[:n]
+def _candidates() -> list[BoostParams]:
+    return models.sample_grid(models.SEARCH_GRID, 50, seed=42)
 
 
 def random_search_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random search over the boosted grid: each candidate scored by 3-fold accuracy; the best is refit and saved."""
     train = _with_split(spark, data_dir).filter(F.col("split") == "train")
     train = _weighted_draws(train).cache()
-    cands = _candidates(spark)
+    cands = _candidates()
 
     def score(i_p):
         i, p = i_p
-        accs = _cv_accuracy(train, scaled(spark, p), weight="weight")
+        accs = _cv_accuracy(train, p, weight="weight")
         return i + 1, p, sum(a[2] for a in accs) / len(accs)
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         scored = list(pool.map(score, enumerate(cands)))
     best = max(scored, key=lambda r: (r[2], -r[0]))
-    model = models.fit_boosted(train, features.RANKED_FEATURES, scaled(spark, best[1]), weight="weight")
+    model = models.fit_boosted(train, features.RANKED_FEATURES, best[1], weight="weight")
     model.save(model_dir(spark, "random_search_best", data_dir))
     rows = [(i, p.trees, p.rate, p.depth, p.row_sampling, p.feature_sampling, p.min_gain, acc, i == best[0])
             for i, p, acc in scored]
@@ -164,16 +142,16 @@ def _train_outcome(spark: SparkSession, data_dir: str):
     """Tune by random search on the training rows, refit the best, save it; return model and split rows."""
     data = _with_split(spark, data_dir)
     train = _weighted_draws(data.filter(F.col("split") == "train")).cache()
-    cands = _candidates(spark)
+    cands = _candidates()
 
     def score(p):
-        accs = _cv_accuracy(train, scaled(spark, p), weight="weight")
+        accs = _cv_accuracy(train, p, weight="weight")
         return sum(a[2] for a in accs) / len(accs)
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         accs = list(pool.map(score, cands))
     best = cands[max(range(len(cands)), key=lambda i: (accs[i], -i))]
-    model = models.fit_boosted(train, features.RANKED_FEATURES, scaled(spark, best), weight="weight")
+    model = models.fit_boosted(train, features.RANKED_FEATURES, best, weight="weight")
     model.save(model_dir(spark, "outcome_model", data_dir))
     return model, data
 
@@ -186,18 +164,34 @@ def train_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(test, "actual", "pick")
 
 
-def _load_or_train(spark: SparkSession, data_dir: str) -> models.BoostedOutcomeModel:
+def _fit_outcome(spark: SparkSession, data_dir: str, data: DataFrame) -> models.BoostedOutcomeModel:
+    train = _weighted_draws(data.filter(F.col("split") == "train")).cache()
+    model = models.fit_boosted(train, features.RANKED_FEATURES, DEFAULT_BOOST, weight="weight")
+    model.save(model_dir(spark, "outcome_model", data_dir))
+    return model
+
+
+def fit_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the serving model: 200 trees per outcome, rate 0.05, depth 4, draws weighted.
+
+    Returns its classification report on the stratified holdout.
+    """
+    data = _with_split(spark, data_dir)
+    scored = _fit_outcome(spark, data_dir, data).transform(data.filter(F.col("split") == "test"))
+    return metrics.classification_report(models.add_pick(scored).withColumn("actual", _actual(TREE_LABELS)), "actual", "pick")
+
+
+def _serving_model(spark: SparkSession, data_dir: str) -> models.BoostedOutcomeModel:
+    """The saved outcome model; fitted first if no model has been saved."""
     path = model_dir(spark, "outcome_model", data_dir)
-    try:
+    if table_exists(spark, f"{path}/meta"):
         return models.BoostedOutcomeModel.load(path)
-    except Exception:
-        model, _ = _train_outcome(spark, data_dir)
-        return model
+    return _fit_outcome(spark, data_dir, _with_split(spark, data_dir))
 
 
 def predict_fixture_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every unplayed fixture with the saved model; fixtures with an unranked side are refused."""
-    model = _load_or_train(spark, data_dir)
+    model = _serving_model(spark, data_dir)
     fx = history.fixture_features(spark, data_dir)
     ranked = F.col("home_team_rank").isNotNull() & F.col("away_team_rank").isNotNull()
     scored = models.add_pick(model.transform(fx.filter(ranked)))
@@ -227,7 +221,7 @@ def soft_vote_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-weight mean of boosted and forest probabilities on the stratified holdout."""
     data = _with_split(spark, data_dir)
     train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
-    boosted = models.fit_boosted(train, features.RANKED_FEATURES, scaled(spark, DEFAULT_BOOST))
+    boosted = models.fit_boosted(train, features.RANKED_FEATURES, DEFAULT_BOOST)
     b = boosted.transform(test, prefix="b_").select("match_id", "result", "b_home", "b_draw", "b_away")
     f = _forest_probs(train, test, prefix="f_").select("match_id", "f_home", "f_draw", "f_away")
     j = b.join(f, "match_id")
@@ -247,7 +241,7 @@ def two_stage_outcomes(spark: SparkSession, data_dir: str, draw_cut: float = 0.5
     rf = models.fit_forest(w, features.RANKED_FEATURES, label="is_draw", trees=100, weight="weight")
     s1 = models.class_probabilities(rf, test, features.RANKED_FEATURES, {"draw1": 1}, prefix="p_")
     decisive = train.filter(F.col("result") != 0).withColumn("home_win", (F.col("result") == 1).cast("double"))
-    gbt = scaled(spark, DEFAULT_BOOST).classifier("home_win", None, 42).fit(
+    gbt = DEFAULT_BOOST.classifier("home_win", None, 42).fit(
         models.assemble(decisive, features.RANKED_FEATURES))
     s2 = gbt.transform(models.assemble(s1, features.RANKED_FEATURES)).withColumn(
         "p_home2", F.element_at(vector_to_array(F.col("_prob_home_win")), 2))
@@ -262,7 +256,7 @@ def margin_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted regression of the goal margin; MAE/RMSE; outcome calls and normal-model probabilities."""
     data = _with_split(spark, data_dir)
     train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
-    reg = models.fit_margin_regressor(train, features.RANKED_FEATURES, trees=scaled_trees(spark, 300))
+    reg = models.fit_margin_regressor(train, features.RANKED_FEATURES, trees=300)
     pred = reg.transform(models.assemble(test, features.RANKED_FEATURES)).drop("features")
     err = metrics.regression_metrics(pred, "goal_diff", "margin")
     j = pred.crossJoin(F.broadcast(err))
@@ -285,7 +279,7 @@ def mlp_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed-forward network (64, 32) on scaled team-identity features; chronological holdout predictions."""
     z, stats, vocab = _identity_split(spark, data_dir)
     net = models.fit_network(z.filter(F.col("split") == "train"), features.IDENTITY_FEATURES, [64, 32], "result",
-                             max_iter=scaled_trees(spark, 500))
+                             max_iter=500)
     base = model_dir(spark, "mlp_outcomes", data_dir)
     net.write().overwrite().save(f"{base}/network")
     stats.write.mode("overwrite").parquet(f"{base}/scaler")
@@ -306,6 +300,13 @@ def _reward(action: F.Column, actual: F.Column) -> F.Column:
     return F.when(action == actual, F.lit(2.0)).otherwise(F.lit(-1.0))
 
 
+def _saved_network(spark: SparkSession, path: str, train: DataFrame, columns: list[str], hidden: list[int]):
+    """The network saved at ``path``; fitted for 500 iterations and saved there first if there is none."""
+    if not table_exists(spark, path):
+        models.fit_network(train, columns, hidden, "result", max_iter=500).write().overwrite().save(path)
+    return MultilayerPerceptronClassificationModel.load(path)
+
+
 def reward_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policy network (128, 128, 64) on rated features; each match is one decision rewarded +2 / -1.
 
@@ -315,7 +316,7 @@ def reward_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = _rated_split(spark, data_dir)
     net = models.fit_network(data.filter(F.col("split") == "train"), features.RATED_FEATURES, [128, 128, 64],
-                             "result", max_iter=scaled_trees(spark, 500))
+                             "result", max_iter=500)
     net.write().overwrite().save(f"{model_dir(spark, 'reward_policy', data_dir)}/network")
     scored = net.transform(models.assemble(data.filter(F.col("split") == "test"), features.RATED_FEATURES))
     return scored.select("match_id", F.col("_pred").cast("int").alias("action"), F.col("result").alias("actual"),
@@ -330,8 +331,7 @@ def policy_reward_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     majority = (train.groupBy("result").count().orderBy(F.desc("count"), "result").limit(1)
                 .select(F.col("result").alias("_maj")))
     weights = features.recency_coefficient(read_history(spark, data_dir)).select("match_id", "coefficient")
-    net = models.fit_network(train, features.RATED_FEATURES, [128, 128, 64], "result",
-                             max_iter=scaled_trees(spark, 500))
+    net = _saved_network(spark, f"{model_dir(spark, 'reward_policy', data_dir)}/network", train, features.RATED_FEATURES, [128, 128, 64])
     learned = net.transform(models.assemble(test, features.RATED_FEATURES)).select(
         "match_id", "result", F.col("_pred").cast("int").alias("action"))
     maj = test.crossJoin(F.broadcast(majority)).select("match_id", "result", F.col("_maj").alias("action"))
@@ -397,7 +397,7 @@ def betting_bot_run(spark: SparkSession, data_dir: str) -> DataFrame:
                                                         F.col("away_team").alias("_a")), "match_id")
           .withColumn("home_team", F.col("_h")).withColumn("away_team", F.col("_a")).drop("_h", "_a"))
     feats = features.fixture_features(read_matches(spark, data_dir), read_rankings(spark, data_dir), fixtures=fx)
-    model = _load_or_train(spark, data_dir)
+    model = _serving_model(spark, data_dir)
     pred = model.transform(feats).select("match_id", F.col("p_home").alias("m_home"),
                                          F.col("p_draw").alias("m_draw"), F.col("p_away").alias("m_away"))
     blended = markets.blend(pred, markets.implied_probabilities(odds)).select(
@@ -410,8 +410,8 @@ def betting_bot_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_recent_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay good result lines through the team-identity network; accuracy on lines with known teams."""
     z, stats, vocab = _identity_split(spark, data_dir)
-    net = models.fit_network(z.filter(F.col("split") == "train"), features.IDENTITY_FEATURES, [64, 32], "result",
-                             max_iter=scaled_trees(spark, 500))
+    net = _saved_network(spark, f"{model_dir(spark, 'mlp_outcomes', data_dir)}/network", z.filter(F.col("split") == "train"),
+                         features.IDENTITY_FEATURES, [64, 32])
     lines = parse_result_lines(spark, data_dir).filter(F.col("reject_reason").isNull())
     hv = vocab.select(F.col("team").alias("home_team"), F.col("team_id").alias("home_id"))
     av = vocab.select(F.col("team").alias("away_team"), F.col("team_id").alias("away_id"))
@@ -470,13 +470,12 @@ def range_search_tuning(spark: SparkSession, data_dir: str, target: float = 0.58
     rng = random.Random(seed)
     ranges = {"trees": (100, 1000), "depth": (2, 8), "rate": (0.005, 0.3), "row_sampling": (0.5, 1.0),
               "feature_sampling": (0.5, 1.0), "min_gain": (0.0, 0.5)}
-    limit = max_trials if budget(spark) == FULL else batch
-    incumbent = sum(a[2] for a in _cv_accuracy(ft, scaled(spark, CV_BEST))) / 3
+    incumbent = sum(a[2] for a in _cv_accuracy(ft, CV_BEST)) / 3
     trials, best = [], (incumbent, CV_BEST)
-    while len(trials) < limit and best[0] < target:
+    while len(trials) < max_trials and best[0] < target:
         lo = ranges
         batch_params = []
-        for _ in range(min(batch, limit - len(trials))):
+        for _ in range(min(batch, max_trials - len(trials))):
             p = BoostParams(
                 trees=rng.randint(*lo["trees"]), depth=rng.randint(*lo["depth"]),
                 rate=math.exp(rng.uniform(math.log(lo["rate"][0]), math.log(lo["rate"][1]))),
@@ -484,7 +483,7 @@ def range_search_tuning(spark: SparkSession, data_dir: str, target: float = 0.58
                 min_gain=rng.uniform(*lo["min_gain"]))
             batch_params.append(p)
         with ThreadPoolExecutor(max_workers=batch) as pool:
-            accs = list(pool.map(lambda p: sum(a[2] for a in _cv_accuracy(ft, scaled(spark, p))) / 3, batch_params))
+            accs = list(pool.map(lambda p: sum(a[2] for a in _cv_accuracy(ft, p)) / 3, batch_params))
         for p, a in zip(batch_params, accs):
             trials.append((len(trials) + 1, p, a))
             if a > best[0]:
@@ -516,7 +515,7 @@ def policy_experiment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     train = data.filter(F.col("split") == "train")
     z, stats = scaling.standardize(data, features.RATED_FEATURES, fit_rows=train)
     net = models.fit_network(z.filter(F.col("split") == "train"), features.RATED_FEATURES, [128, 128, 64],
-                             "result", max_iter=scaled_trees(spark, 500))
+                             "result", max_iter=500)
     base = model_dir(spark, "policy_experiment", data_dir)
     net.write().overwrite().save(f"{base}/policy")
     stats.write.mode("overwrite").parquet(f"{base}/scaler")

@@ -12,7 +12,7 @@ from touchline.session import ensure_checkpoint_dir
 
 def artifact_dir(spark: SparkSession, name: str, data_dir: str, variant: str = "") -> str:
     """A folder under the session's shared checkpoint folder, per job and input data folder."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1((data_dir if "://" in data_dir else os.path.abspath(data_dir)).encode()).hexdigest()[:12]
     suffix = f"-{variant}" if variant else ""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/models/{name}/{digest}{suffix}"
 

@@ -136,7 +136,7 @@ def run_settlement(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     settled = tickets.settle_all(t, entries, final_scores(spark, data_dir))
     verdicts = tickets.validate(t, entries).select("ticket_id", "reject_reason")
     sinks.write_parquet(settled.join(verdicts, "ticket_id"), f"{out_dir}/settled_tickets")
-    entries = settled.filter(F.col("status") == "won").select(
+    entries = spark.read.parquet(f"{out_dir}/settled_tickets").filter(F.col("status") == "won").select(
         "ticket_id", "account_id", F.lit("payout").alias("kind"), F.col("payout").alias("amount"),
         F.col("settled_at").alias("entry_at"))
     return sinks.append_once(spark, entries, f"{out_dir}/payout_entries", "ticket_id")
@@ -167,3 +167,18 @@ def settlement_ledger_reconciliation(spark: SparkSession, data_dir: str) -> Data
             .select("ticket_id", F.coalesce("account_id", "_acct").alias("account_id"),
                     rec.cast("decimal(28,2)").alias("recorded"), comp.cast("decimal(28,2)").alias("computed"),
                     diff.alias("difference"), verdict.alias("verdict")))
+
+
+def remove_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets left after removal requests, repriced where a selection was dropped.
+
+    A request without a leg_no deletes its ticket and returns no stake. One with a leg_no drops that
+    selection if it came no later than the ticket was placed. Requests for unknown tickets or positions
+    change nothing, and repeated requests count once.
+    """
+    t = _tickets(spark, data_dir)
+    asked = read_table(spark, data_dir, "ticket_removals")
+    placed = t.select("ticket_id", "placed_at", F.size("legs").alias("_n"))
+    drops = (asked.filter("leg_no is not null").join(placed, "ticket_id")
+             .filter((F.col("requested_at") <= F.col("placed_at")) & F.col("leg_no").between(F.lit(1), F.col("_n"))))
+    return tickets.apply_removals(t, asked.filter("leg_no is null"), drops.select("ticket_id", "leg_no"))

@@ -76,6 +76,13 @@ LEDGER_ENTRIES = T.StructType([
     T.StructField("ticket_id", T.LongType()),
 ])
 
+TICKET_REMOVALS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("ticket_id", T.LongType()),
+    T.StructField("leg_no", T.IntegerType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
+])
+
 TABLES = {
     "match_results": MATCH_RESULTS,
     "rank_snapshots": RANK_SNAPSHOTS,
@@ -86,6 +93,7 @@ TABLES = {
     "bet_tickets": BET_TICKETS,
     "score_reports": SCORE_REPORTS,
     "ledger_entries": LEDGER_ENTRIES,
+    "ticket_removals": TICKET_REMOVALS,
 }
 
 MONEY = T.DecimalType(18, 2)

@@ -8,8 +8,9 @@ from touchline.session import ensure_checkpoint_dir
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """A header CSV (the format feature tables and weighted histories are exchanged in)."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """A header CSV (the format feature tables and weighted histories are exchanged in); spaces around values stay."""
+    (df.write.mode(mode).option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -22,7 +23,7 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
 
 def write_json_documents(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """One UTF-8 JSON document per row (for example one account's nested bet history per line)."""
-    df.write.mode(mode).option("encoding", "UTF-8").json(path)
+    df.write.mode(mode).option("encoding", "UTF-8").option("ignoreNullFields", False).json(path)
 
 
 def append_once(spark: SparkSession, df: DataFrame, path: str, key: str) -> DataFrame:
