@@ -6,7 +6,7 @@ whose rarest few are all unique are done as soon as n-grams are counted. The oth
 their prefix n-grams under length, positional and suffix bounds, and each pair is verified once.
 
 Documents with equal n-gram sets form one class from the start. In rounds, each set is first
-compared with the one hub that it meets in most n-gram lists; then only pairs that are not yet
+compared with the few hubs of its n-gram lists; then only pairs that are not yet
 connected are compared. Large groups of near copies therefore cost a number of comparisons that grows
 with their size, not with its square, and no link between different components can be missed.
 
@@ -34,8 +34,9 @@ CELLS = 16
 # N-grams that one counting task holds, and that one packed group of pieces holds.
 GRAMS_PER_RANGE = 1_500_000
 GRAMS_PER_PIECE = 1_000_000
-# Comparing sets with single hubs goes on while more than one comparison in so many finds a link.
-WORTH = 5
+# Orders in which lists choose their hubs. Comparing with hubs goes on while more than one comparison in ``WORTH`` finds a link.
+HUBS = 16
+WORTH = 30
 
 
 @dataclass(frozen=True)
@@ -226,7 +227,7 @@ def similar_sets(docs: DataFrame, rule: Similarity = Similarity(), text: str = "
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     for turn in count():
         mixed = stored(_mixed_lists(lists, links), "mixed")
-        pairs = stored(_nearest_hubs(mixed, rule.percent, turn), "pairs")
+        pairs = stored(_hub_pairs(mixed, rule.percent, turn), "pairs")
         found = stored(_verified(pairs, sets, rule.percent), "links")
         links = links.unionAll(found)
         if WORTH * found.count() <= pairs.count():
@@ -247,17 +248,16 @@ def _mixed_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
     return named.join(mixed.select("gram"), "gram", "left_semi")
 
 
-def _nearest_hubs(mixed: DataFrame, percent: int, turn: int) -> DataFrame:
-    """For each set, the hub (a) of another component that it meets in most lists.
+def _hub_pairs(mixed: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs (a, b) of a hub and a set of another component that meets it in a list.
 
-    A list's hub is its first member in an order that changes with every turn, so that a set whose
-    last hub was too different meets others.
+    A list's hub is its first member in one of ``HUBS`` orders, which change with every turn. A set
+    thus meets few hubs, however many others are in its lists, and new ones in the next turn.
     """
-    order = F.struct(F.xxhash64("member.set_id", F.lit(turn)).alias("order"), "component", "member")
+    order = F.struct(F.xxhash64("member.set_id", F.pmod(F.xxhash64("gram"), F.lit(HUBS)), F.lit(turn)).alias("order"), "component", "member")
     hubs = mixed.groupBy("gram").agg(F.min(order).alias("hub")).select("gram", F.col("hub.component").alias("hub_component"), F.col("hub.member").alias("hub"))
-    met = (mixed.join(hubs, "gram").filter((F.col("hub_component") != F.col("component")) & _may_link("hub", "member", percent))
-           .groupBy(F.col("hub.set_id").alias("a"), F.col("member.set_id").alias("b")).agg(F.count("*").alias("n")))
-    return met.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")
+    return (mixed.join(hubs, "gram").filter((F.col("hub_component") != F.col("component")) & _may_link("hub", "member", percent))
+            .select(F.col("hub.set_id").alias("a"), F.col("member.set_id").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), key: str = "doc_id", text: str = "text",
