@@ -85,8 +85,8 @@ def gram_sets(docs: DataFrame, rule: Similarity, text: str = "text", keep: tuple
 
     rows = docs.select(*keep, F.col(text).alias("_text"))
     names = [*keep, "n_shingles", "set_id"]
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(run, f"{kinds}, n_shingles long, set_id long")
+    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1]]
+    return rows.mapInArrow(run, ", ".join([*kinds, "n_shingles long", "set_id long"]))
 
 
 def _postings(docs: DataFrame, rule: Similarity, text: str, ranges: int) -> DataFrame:
