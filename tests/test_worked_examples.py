@@ -1,6 +1,7 @@
 """Hand-worked examples of the formulas, on small rows built here."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -147,6 +148,25 @@ def test_bankroll_guard(spark):
     assert [r.status for r in out] == ["lost", "skipped", "won"]
 
 
+@pytest.mark.parametrize("opening", [5.0, 60.0, 100_000.0])
+def test_bankroll_equals_a_plain_loop(spark, opening):
+    """From always short of funds to never; two strategies, several bets a day, open bets."""
+    draw = random.Random(7)
+    rows = [(s, d, n, round(draw.uniform(1, 9), 2), draw.random() < 0.9, draw.choice([0.0, 0.0, 11.5])) for s in "ab" for d in range(12) for n in range(draw.randint(1, 9))]
+    expected, balance = {}, {"a": opening, "b": opening}
+    for s, d, n, stake, settled, win in rows:
+        status, paid = "skipped", 0.0
+        if stake <= balance[s]:
+            paid = win if settled else 0.0
+            status = "open" if not settled else "won" if win else "lost"
+            balance[s] += paid - stake
+        expected[s, d, n] = (status, paid, pytest.approx(balance[s], abs=1e-6))
+    bets = spark.createDataFrame(rows, "name STRING, day INT, seq INT, stake DOUBLE, settled BOOLEAN, payout_if_placed DOUBLE")
+    out = bankroll.guarded_bankroll(bets, ["day", "seq"], opening, "name").collect()
+    assert {(r.name, r.day, r.seq): (r.status, r.payout, r.balance_after) for r in out} == expected
+    assert len(out) == len(rows)
+
+
 def _tickets(spark, rows):
     return spark.createDataFrame(rows, schemas.BET_TICKETS)
 
