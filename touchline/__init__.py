@@ -3,7 +3,7 @@
 Every job is a plain function from DataFrames to DataFrames, declared with the
 DataFrame API so that Catalyst prunes columns, pushes filters into the Parquet
 scans and plans the shuffles. Python runs on executors only for true
-recurrences (Elo ratings, funds-guarded bankrolls and ledgers), and there as
+recurrences (Elo ratings, bankrolls short of funds, ledgers), and there as
 Arrow-batched ``mapInPandas`` folds over sorted partitions.
 
 Modules:

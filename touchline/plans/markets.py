@@ -13,8 +13,8 @@ from touchline.sources.tables import read_matches, read_rankings, read_table
 
 
 def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Identical repeated pages count once.
-    return pages.extract_odds_cards(read_table(spark, data_dir, "odds_pages").dropDuplicates(["page_id"]))
+    # Identical repeated pages count once; only their cards are shuffled to find them.
+    return pages.extract_odds_cards(read_table(spark, data_dir, "odds_pages")).dropDuplicates(["page_id", "card_no"])
 
 
 def extract_odds_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +63,7 @@ def top_scorelines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _market_priced(spark: SparkSession, data_dir: str) -> DataFrame:
-    odds = latest_market_odds(spark, data_dir)
-    return markets.implied_probabilities(odds).join(odds.select("match_id", *markets.ODDS), "match_id")
+    return markets.implied_probabilities(latest_market_odds(spark, data_dir), markets.ODDS)
 
 
 def market_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
