@@ -174,17 +174,27 @@ def h2h_points(history: DataFrame, n: int = 5, mode: str = STRICT_DATE, keep: tu
 
 
 def h2h_wins(history: DataFrame) -> DataFrame:
-    """All earlier wins of each side over the other (either venue), earlier in (date, match_id) order."""
-    t = _pair_keys(history)
-    home_won = F.col("home_score") > F.col("away_score")
-    away_won = F.col("home_score") < F.col("away_score")
-    lo_won = F.when(F.col("_home_is_lo"), home_won).otherwise(away_won).cast("int")
-    hi_won = F.when(F.col("_home_is_lo"), away_won).otherwise(home_won).cast("int")
-    w = (Window.partitionBy("_lo", "_hi").orderBy("match_date", "match_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    lo_w = F.coalesce(F.sum(lo_won).over(w), F.lit(0))
-    hi_w = F.coalesce(F.sum(hi_won).over(w), F.lit(0))
-    return t.select(
+    """All earlier wins of each side over the other (either venue), earlier in (date, match_id) order.
+
+    A year's meetings are counted by themselves and start from the totals of the pair's earlier
+    years, so a pair that meets very often spreads over many tasks.
+    """
+    home_won = F.coalesce(F.col("home_score") > F.col("away_score"), F.lit(False))
+    away_won = F.coalesce(F.col("home_score") < F.col("away_score"), F.lit(False))
+    t = _pair_keys(history).select(
+        "match_id", "match_date", "_lo", "_hi", "_home_is_lo", F.year("match_date").alias("_year"),
+        F.when(F.col("_home_is_lo"), home_won).otherwise(away_won).cast("int").alias("_lo_won"),
+        F.when(F.col("_home_is_lo"), away_won).otherwise(home_won).cast("int").alias("_hi_won"))
+    keys = ["_lo", "_hi", "_year"]
+    before = (Window.unboundedPreceding, -1)
+    in_year = Window.partitionBy(*keys).orderBy("match_date", "match_id").rowsBetween(*before)
+    years = Window.partitionBy("_lo", "_hi").orderBy("_year").rowsBetween(*before)
+    earlier = t.groupBy(*keys).agg(F.sum("_lo_won").alias("_l"), F.sum("_hi_won").alias("_h")).select(
+        *keys, F.sum("_l").over(years).alias("_lo_earlier"), F.sum("_h").over(years).alias("_hi_earlier"))
+    counted = t.select("match_id", "_home_is_lo", *keys, F.sum("_lo_won").over(in_year).alias("_lo_now"),
+                       F.sum("_hi_won").over(in_year).alias("_hi_now")).join(earlier, keys, "left")
+    lo_w, hi_w = (F.coalesce(f"_{x}_now", F.lit(0)) + F.coalesce(f"_{x}_earlier", F.lit(0)) for x in ("lo", "hi"))
+    return counted.select(
         "match_id",
         F.when(F.col("_home_is_lo"), lo_w).otherwise(hi_w).cast("int").alias("home_h2h_wins"),
         F.when(F.col("_home_is_lo"), hi_w).otherwise(lo_w).cast("int").alias("away_h2h_wins"))
