@@ -28,6 +28,15 @@ def test_one_document_of_each_group_stays(spark):
     assert kept[0].score == "own" and jaccard.one_per_group(frame(spark, [])).count() == 0
 
 
+def test_links_join_sets_of_equal_components(spark):
+    rows = documents()
+    docs = frame(spark, rows)
+    sets = {r.set_id: r.group_id for r in jaccard.gram_sets(docs, jaccard.Similarity(), keep=("doc_id", "text")).join(
+        jaccard.near_duplicates(docs, keep=("text",)).select("text", "group_id").distinct(), "text").collect()}
+    links = jaccard.similar_sets(docs).collect()
+    assert links and all(sets[x.a] == sets[x.b] for x in links)
+
+
 def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7), (200, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
