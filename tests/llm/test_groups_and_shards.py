@@ -9,7 +9,7 @@ from touchline.llm.components import connected_components
 
 def test_near_duplicates_equal_all_pairs(spark):
     rows = documents()
-    found = {(r.doc_id, r.crc): (r.n_shingles, r.component_id, r.group_id) for r in
+    found = {(r.doc_id, r.crc): (r.n_shingles, r.component_id, r.n_links) for r in
              jaccard.near_duplicates(frame(spark, rows).withColumn("crc", F.crc32("text")), keep=("crc",)).collect()}
     label = components(rows)
     keys = {(i, r.crc): n for n, ((i, _), r) in enumerate(zip(rows, frame(spark, rows).select(F.crc32("text").alias("crc")).collect(), strict=True))}
@@ -18,6 +18,23 @@ def test_near_duplicates_equal_all_pairs(spark):
         same = [i for (i, t), x in zip(rows, label, strict=True) if x == label[n] and i is not None]
         assert found[key][0] == len(shingles(rows[n][1]))
         assert found[key][1] == (min(same) if same else None)
+        mine, others = shingles(rows[n][1]), [shingles(t) for k, (_, t) in enumerate(rows) if k != n]
+        assert found[key][2] == sum(bool(mine & x) and 100 * len(mine & x) >= 75 * len(mine | x) for x in others)
+
+
+def test_every_link_inside_a_group_counts(spark, monkeypatch):
+    rows = documents()
+    docs = jaccard.gram_sets(frame(spark, rows), jaccard.Similarity(), keep=("doc_id", "text")).filter("set_id is not null").cache()
+    plain = {r.set_id: shingles(r.text) for r in docs.collect()}
+    copies = {r.set_id: r["count"] for r in docs.groupBy("set_id").count().collect()}
+    similar = lambda a, b: 100 * len(a & b) >= 75 * len(a | b)
+    links = {i: sum(copies[j] for j, b in plain.items() if i != j and similar(a, b)) for i, a in plain.items()}
+    groups = docs.groupBy("set_id").agg(F.lit(1).alias("component"), F.count("*").alias("copies"))
+    sets = jaccard._shared_sets(docs, jaccard.Similarity(), "text")
+    for size in (jaccard.SETS_PER_BLOCK, 7):  # one block, then several
+        monkeypatch.setattr(jaccard, "SETS_PER_BLOCK", size)
+        found = {r.set_id: r.links for r in jaccard._link_counts(sets, groups, jaccard.Similarity()).collect()}
+        assert {i: found.get(i, 0) for i in links} == links and max(links.values()) > 10
 
 
 def test_one_document_of_each_group_stays(spark):

@@ -10,6 +10,9 @@ compared with the few hubs of its n-gram lists; then only pairs that are not yet
 connected are compared. Large groups of near copies therefore cost a number of comparisons that grows
 with their size, not with its square, and no link between different components can be missed.
 
+Every link joins two sets of one component. To count all links, a component's sets are dealt into
+blocks, each pair of blocks goes to a task of its own, and all pairs of sets in it are compared exactly.
+
 N-grams are 48-bit hashes in 64-bit numbers. Between the counting steps they travel in packed
 pieces: columns of sorted numbers with their bytes transposed, which compress well.
 """
@@ -37,6 +40,11 @@ GRAMS_PER_PIECE = 1_000_000
 # Orders in which lists choose their hubs. Comparing with hubs goes on while more than one comparison in ``WORTH`` finds a link.
 HUBS = 16
 WORTH = 30
+# Sets and n-grams in one block of a component, about.
+SETS_PER_BLOCK = 400
+GRAMS_PER_BLOCK = 500_000
+# N-grams whose membership one matrix holds.
+GRAMS_PER_MATRIX = 4096
 
 
 @dataclass(frozen=True)
@@ -209,8 +217,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter((100 + percent) * both >= percent * (F.col("a_size") + F.col("b_size"))).select("a", "b"))
 
 
-def similar_sets(docs: DataFrame, rule: Similarity = Similarity(), text: str = "text", n_grams: int | None = None) -> DataFrame:
-    """Links (a, b) between set ids that connect every component of similar sets.
+def _shared_sets(docs: DataFrame, rule: Similarity, text: str, n_grams: int | None = None) -> DataFrame:
+    """The sets that may link with others, with those of their n-grams that other sets have too.
 
     ``n_grams``: the number of n-grams of all documents, if known; it sets the number of tasks.
     """
@@ -219,12 +227,20 @@ def similar_sets(docs: DataFrame, rule: Similarity = Similarity(), text: str = "
     parts = 1 + n_grams // GRAMS_PER_RANGE
     shared = _postings(docs, rule, text, parts).groupBy("part").applyInArrow(
         _count(parts), "part int, sets binary, grams binary, counts binary, sizes binary")
-    sets = stored(shared.groupBy("part").applyInArrow(
+    return stored(shared.groupBy("part").applyInArrow(
         _prefixes(rule.percent), "set_id long, size long, alone long, prefix long, grams array<long>, cells array<int>"), "sets")
+
+
+def similar_sets(docs: DataFrame, rule: Similarity = Similarity(), text: str = "text") -> DataFrame:
+    """Links (a, b) between set ids that connect every component of similar sets; not all links inside it."""
+    return _connecting_links(_shared_sets(docs, rule, text), rule)
+
+
+def _connecting_links(sets: DataFrame, rule: Similarity) -> DataFrame:
     lists = stored(sets.select("set_id", "size", "alone", "cells", F.posexplode(F.slice("grams", F.lit(1), F.col("prefix").cast("int"))).alias("at", "gram"))
                    .select("gram", "set_id", "size", "cells", (F.col("alone") + F.col("at")).alias("place")), "lists")
 
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    links = sets.sparkSession.createDataFrame([], "a long, b long")
     for turn in count():
         mixed = stored(_mixed_lists(lists, links), "mixed")
         pairs = stored(_hub_pairs(mixed, rule.percent, turn), "pairs")
@@ -260,24 +276,78 @@ def _hub_pairs(mixed: DataFrame, percent: int, turn: int) -> DataFrame:
             .select(F.col("hub.set_id").alias("a"), F.col("member.set_id").alias("b")).distinct())
 
 
+def _links_within(percent: int):
+    """For a pair of blocks (or one block with itself): the documents that each set links with in the other block."""
+    def run(rows: pa.Table) -> pa.Table:
+        ids, block, size, copies = (rows.column(name).to_numpy() for name in ("set_id", "block", "size", "copies"))
+        lists = rows.column("grams").combine_chunks()
+        owner = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
+        _, gram = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        order = np.argsort(gram, kind="stable")
+        owner, gram = owner[order], gram[order]
+        left = np.flatnonzero(block == block.min())
+        right = np.flatnonzero(block == block.max())
+        both = np.zeros((len(left), len(right)), np.float32)
+        for low in range(0, int(gram[-1]) + 1, GRAMS_PER_MATRIX):
+            here = slice(*np.searchsorted(gram, (low, low + GRAMS_PER_MATRIX)))
+            has = np.zeros((len(ids), min(GRAMS_PER_MATRIX, int(gram[-1]) + 1 - low)), np.float32)
+            has[owner[here], gram[here] - low] = 1
+            both += has[left] @ has[right].T
+        linked = (100 + percent) * both.astype(np.int64) >= percent * (size[left][:, None] + size[right][None, :])
+        linked &= ids[left][:, None] != ids[right][None, :]
+        found = np.zeros(len(ids), np.int64)
+        found[left] = linked @ copies[right]
+        if block[left[0]] != block[right[0]]:
+            found[right] = copies[left] @ linked
+        return pa.table({"set_id": ids, "links": found})
+
+    return run
+
+
+def _link_counts(sets: DataFrame, groups: DataFrame, rule: Similarity) -> DataFrame:
+    """(set_id, links): the documents of other sets that each set links with.
+
+    ``groups`` has set_id, component and copies (the documents of a set). All pairs of a component's
+    sets are compared once. A large component is dealt into blocks, so that no task holds all of it.
+    """
+    members = sets.select("set_id", "size", "grams").join(groups, "set_id")
+    needed = F.ceil(F.greatest(F.count("*") / SETS_PER_BLOCK, F.sum("size") / GRAMS_PER_BLOCK)).cast("int")
+    large = members.groupBy("component").agg(needed.alias("blocks")).filter("blocks > 1")
+    dealt = members.join(F.broadcast(large), "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pairs = dealt.select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set_id", "size", "copies", "grams")
+    return (pairs.groupBy("component", "low", "high").applyInArrow(_links_within(rule.percent), "set_id long, links long")
+            .groupBy("set_id").agg(F.sum("links").alias("links")))
+
+
+def _grouped(docs: DataFrame, rule: Similarity, key: str, text: str, keep: tuple[str, ...]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows with their set_id; the classes of rows with equal sets (set_id, lowest, copies, component); the sets that may link."""
+    rows = stored(gram_sets(docs, rule, text, (key, *keep)), "documents")
+    sets = _shared_sets(docs, rule, text, rows.agg(F.sum("n_shingles")).first()[0] or 0)
+    known = connected_components(_connecting_links(sets, rule)).withColumnRenamed("node", "set_id")
+    classes = rows.filter("set_id is not null").groupBy("set_id").agg(F.min(key).alias("lowest"), F.count("*").alias("copies"))
+    return rows, stored(classes.join(known, "set_id", "left"), "classes"), sets
+
+
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), key: str = "doc_id", text: str = "text",
                     keep: tuple[str, ...] = ()) -> DataFrame:
-    """(key, n_shingles, component_id, group_id) and columns ``keep`` for every row of ``docs``.
+    """(key, n_shingles, component_id, group_id, n_links) and columns ``keep`` for every row of ``docs``.
 
     component_id is the smallest key that links reach; group_id numbers the components themselves,
-    also where keys repeat. Rows without words (null or blank text) link with nothing: their group_id
-    is null and their component_id their own key. Null keys are ignored where a component has others.
-    Rows with equal keys stay separate rows. An empty table gives no rows.
+    also where keys repeat. n_links is the number of other rows that are similar enough to the row
+    itself. Rows without words (null or blank text) link with nothing: their group_id is null and their
+    component_id their own key. Null keys are ignored where a component has others. Rows with equal
+    keys stay separate rows. An empty table gives no rows.
     """
-    rows = stored(gram_sets(docs, rule, text, (key, *keep)), "documents")
-    n_grams = rows.agg(F.sum("n_shingles")).first()[0] or 0
-    known = connected_components(similar_sets(docs, rule, text, n_grams)).withColumnRenamed("node", "set_id")
-    lowest = rows.filter("set_id is not null").groupBy("set_id").agg(F.min(key).alias("lowest"))
-    named = stored(lowest.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "classes")
+    rows, classes, sets = _grouped(docs, rule, key, text, keep)
+    links = _link_counts(sets, classes.filter("component is not null").select("set_id", "component", "copies"), rule)
+    named = classes.withColumn("component", F.coalesce("component", "set_id"))
     least = named.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    ids = named.join(least, "component").select("set_id", "component_id", F.col("component").alias("group_id"))
+    ids = named.join(least, "component").join(links, "set_id", "left").select(
+        "set_id", "component_id", F.col("component").alias("group_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return (rows.join(ids, "set_id", "left")
-            .select(key, "n_shingles", F.when(F.col("set_id").isNull(), F.col(key)).otherwise(F.col("component_id")).alias("component_id"), "group_id", *keep))
+            .select(key, "n_shingles", F.when(F.col("set_id").isNull(), F.col(key)).otherwise(F.col("component_id")).alias("component_id"), "group_id",
+                    F.coalesce("n_links", F.lit(0)).alias("n_links"), *keep))
 
 
 def one_per_group(docs: DataFrame, rule: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -287,7 +357,8 @@ def one_per_group(docs: DataFrame, rule: Similarity = Similarity(), key: str = "
     """
     wordy = F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     rows = docs.filter(wordy).withColumn("_row", F.xxhash64(key, text))
-    groups = near_duplicates(rows.select(key, text, "_row"), rule, key, text, ("_row",))
+    marked, classes, _ = _grouped(rows.select(key, text, "_row"), rule, key, text, ("_row",))
+    groups = marked.join(classes.select("set_id", F.coalesce("component", "set_id").alias("group_id")), "set_id")
     first = groups.groupBy("group_id").agg(F.min(F.struct(key, "_row")).alias("first")).select("first._row")
     copies = Window.partitionBy("_row").orderBy("_row")
     kept = rows.join(first, "_row").withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1")
