@@ -91,13 +91,13 @@ def with_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
 
     rank numbers ``KINDS``; start and end (exclusive) count code points; secret is where the value
     begins. Patterns match leftmost without overlap, each kind by itself; an assigned value of fewer
-    than 8 characters is none. Entropy adds spans only where no pattern has matched. Null and empty
-    texts have no spans.
+    than 8 characters is none. Entropy adds spans that reach beyond every pattern match; they may
+    overlap matches. Null and empty texts have no spans.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     assigned = F.filter(_spans(content, ASSIGNMENT, 0, F.lit(True)), lambda s: s["end"] - s["secret"] >= SHORTEST_VALUE)
     rows = docs.withColumns({into: F.concat(assigned, _spans(content, ACCESS_KEY, 1), _spans(content, HEX_RUN, 2)), "_strings": _entropy_spans(content)})
-    fresh = F.filter("_strings", lambda e: ~F.exists(into, lambda s: (s["start"] < e["end"]) & (e["start"] < s["end"])))
+    fresh = F.filter("_strings", lambda e: ~F.exists(into, lambda s: (s["start"] <= e["start"]) & (e["end"] <= s["end"])))
     return rows.withColumn(into, F.when(F.size("_strings") > 0, F.sort_array(F.concat(into, fresh))).otherwise(F.sort_array(into))).drop("_strings")
 
 
