@@ -4,7 +4,8 @@ Every match of a pattern is placed by the lengths of the texts between matches.
 then read character by character: a window slides over the string, the counts of its characters are
 updated by the one that enters and the one that leaves, and with them the window's Shannon entropy.
 Each class of characters (hexadecimal digits, base64) has its own threshold. An allow-list of known
-harmless shapes suppresses candidates.
+harmless shapes suppresses candidates, and whole words and numbers between separators count as one
+repeated character, so that links and hyphenated titles are no secrets but a key inside a link is.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ ALPHABET = "0123456789abcdefABCDEFghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ+/_=-"
 HEX_BITS, BASE64_BITS = 3.0, 3.8
 ALLOWED = (r"(?i)example|sample|dummy|placeholder|changeme|x{6}|0{8}|0123456789|abcdefgh"
            r"|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|^[a-z]+([/_-][a-z]+)*[/_-]?[0-9]{1,4}$")
+# Each character of the words and numbers between separators, as in paths and hyphenated titles.
+PLAIN = r"(?:(?<![A-Za-z0-9])(?=(?:[A-Z]?[a-z]+(?:[A-Z][a-z]{2,})*|[A-Z]+|[0-9]+)(?![A-Za-z0-9]))|(?<=[A-Za-z0-9])\G)[A-Za-z0-9]"
 KINDS = ("assign", "access", "hex", "entropy")
 SPAN = "array<struct<start: int, rank: int, end: int, secret: int>>"
 
@@ -79,7 +82,8 @@ def _entropy_spans(text: Column) -> Column:
     def narrowed(span: Column) -> Column:
         string = F.call_function("substring", text, span["start"] + 1, span["end"] - span["start"])
         bits = F.when(string.rlike("^[0-9a-fA-F]+$"), F.lit(HEX_BITS)).otherwise(F.lit(BASE64_BITS))
-        found = F.transform(F.array(string), lambda s: F.when(~s.rlike(ALLOWED), windows_above(s, bits)))[0]
+        plain = F.transform(F.array(string), lambda s: F.when(~s.rlike(ALLOWED), F.regexp_replace(s, PLAIN, "-")))
+        found = F.transform(plain, lambda s: F.when(s.isNotNull(), windows_above(s, bits)))[0]
         start = span["start"] + found["first"]
         return F.struct(start.alias("start"), span["rank"].alias("rank"), F.when(found["last"] >= 0, span["start"] + found["last"] + WINDOW).alias("end"), start.alias("secret"))
 
