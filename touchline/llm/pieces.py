@@ -1,11 +1,13 @@
 """SentencePiece encoding with seeded merge dropout, and lossless decoding.
 
 A merge-type (BPE) vocabulary joins neighbouring symbols in the order of its scores. Each candidate
-merge that the agenda brings up is skipped if a keyed hash of it falls below the dropout rate, so
-one text gets other segmentations under other seeds, and always the same one under the same seed.
+merge that the agenda brings up is skipped with the dropout rate as its probability, by itself at every
+place of a text. The choices follow from the seed and the text, so one text gets other segmentations
+under other seeds, and always the same one under the same seed.
 
 No piece of such a vocabulary runs across white space except runs of spaces, so a text is encoded
-unit by unit (spaces and the word behind them), and a task keeps the pieces of units it has met.
+unit by unit (spaces and the word behind them). A task keeps what units become without a skipped merge
+and with a given one skipped; which merges are skipped is drawn anew at every place.
 """
 
 from __future__ import annotations
@@ -13,10 +15,12 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from hashlib import blake2b
 from heapq import heapify, heappop, heappush
 from itertools import accumulate
-from zlib import crc32
+from math import inf, log
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +32,6 @@ SPACE = "▁"
 UNIT = re.compile(" *[^ \t\n]+| +|[\t\n]+")
 # Units whose pieces a task keeps; beyond that it starts afresh.
 KEPT = 600_000
-_WORD = (1 << 64) - 1
 
 
 class Pieces:
@@ -52,23 +55,27 @@ class Pieces:
                     raise ValueError(f"{path}: the piece {piece!r} runs across white space")
                 self.rank[piece], self.ids[piece] = -model.get_score(k), k
                 self.bytes[k] = piece.replace(SPACE, " ").encode()
-        self.known: dict[tuple[int, str], bytes] = {}
+        self.known: dict[tuple[str, float], tuple[bytes, int]] = {}
 
-    def segment(self, unit: str, seed: int, dropout: float) -> list[int]:
-        """The piece ids of one unit."""
+    def segment(self, unit: str, skips: Iterator[float]) -> tuple[bytes, int]:
+        """The piece ids of one unit, as 32-bit numbers, and how many candidate merges came up.
+
+        ``skips``: the numbers of the candidates to skip, ascending from 0, infinity at the end.
+        """
         symbols = [SPACE if c == " " else "" if c == SPACE else c for c in unit]  # a literal SPACE goes by its bytes
         size, rank = len(symbols), self.rank
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         agenda = [(r, i, len(a), len(b)) for i, (a, b) in enumerate(zip(symbols, symbols[1:], strict=False)) if a and b and (r := rank.get(a + b)) is not None]
         heapify(agenda)
-        key = int.from_bytes(blake2b(unit.encode(), digest_size=8, key=seed.to_bytes(8, "little")).digest(), "little") | 1
-        limit = int(dropout * (1 << 32))
+        met, skip = 0, next(skips)
         while agenda:
             _, i, left, right = heappop(agenda)
             j = after[i]
             if j >= size or len(symbols[i]) != left or len(symbols[j]) != right or not left:
                 continue  # one of the two has merged since
-            if limit and ((key * (2 * i + 1) + (left << 20) + right) * 0x9E3779B97F4A7C15 & _WORD) >> 32 < limit:
+            met += 1
+            if met > skip:
+                skip = next(skips)
                 continue
             symbols[i] += symbols[j]
             symbols[j] = ""
@@ -86,22 +93,48 @@ class Pieces:
             else:
                 out += [self.byte_ids[b] for b in (symbols[i] or SPACE).encode()]
             i = after[i]
-        return out
-
-    def encode(self, text: str, seed: int, dropout: float, variants: int) -> bytes:
+        return array("i", out).tobytes(), met
+
+    def _kept(self, unit: str, skip: float) -> tuple[bytes, int]:
+        """``segment`` with one candidate skipped, or none if ``skip`` is infinite."""
+        found = self.known.get((unit, skip))
+        if found is None:
+            if len(self.known) >= KEPT:
+                self.known.clear()
+            found = self.known[unit, skip] = self.segment(unit, iter((skip, inf)))
+        return found
+
+    def encode(self, text: str, seed: int, dropout: float) -> bytes:
         """The ids of a text, as 32-bit numbers."""
         if not text:
             return b""
-        way = seed * variants + crc32(text.encode()) % variants
-        known, out = self.known, []
+        draw = Random(int.from_bytes(blake2b(text.encode(), digest_size=8, key=seed.to_bytes(8, "little")).digest(), "little")).random
+        scale = log(1 - dropout) if dropout < 1 else -inf
+
+        def gap() -> float:
+            """Candidates up to the next one to skip."""
+            return int(log(1 - draw()) / scale) if scale else inf
+
+        def drawn(*first: float) -> Iterator[float]:
+            nonlocal skip
+            yield from first
+            while True:
+                yield skip
+                skip += 1 + gap()
+
+        out, skip = [], gap()  # skip counts from the first candidate of the unit
         for unit in UNIT.findall(" " + text):
-            found = known.get((way, unit))
-            if found is None:
-                if len(known) >= KEPT:
-                    known.clear()
-                found = array("i", self.segment(unit, way, dropout)).tobytes()
-                if len(unit) < 100:
-                    known[way, unit] = found
+            if len(unit) >= 100:
+                found, met = self.segment(unit, drawn())
+            else:
+                found, met = self._kept(unit, inf)
+                if skip < met:
+                    first = skip
+                    skip += 1 + gap()
+                    found, met = self._kept(unit, first)
+                    if skip < met:
+                        found, met = self.segment(unit, drawn(first))
+            skip -= met
             out.append(found)
         return b"".join(out)
 
@@ -122,20 +155,19 @@ def _path(model: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], model)
 
 
-def encode_pieces(docs: DataFrame, model: str, seed: int = 0, dropout: float = 0.1, variants: int = 8, folder: str | None = None,
+def encode_pieces(docs: DataFrame, model: str, seed: int = 0, dropout: float = 0.1, folder: str | None = None,
                   text: str = "text", into: str = "pieces") -> DataFrame:
     """``docs`` with the piece ids of ``text`` in the array column ``into`` (replacing one of that name).
 
     ``model`` is a SentencePiece file of merge type with byte fallback and no normalisation, in
     ``folder`` or else in the folder that each executor's TOKENIZER_DIR names. ``dropout`` 0 gives the
-    library's own segmentation. Documents fall into ``variants`` groups by their text, each with
-    segmentations of its own. Null and empty texts have no pieces.
+    library's own segmentation. A word's segmentation differs from place to place. Null and empty texts have no pieces.
     """
     def compute():
         pieces = _model(_path(model, folder))
 
         def run(texts: pa.Array) -> list:
-            found = [pieces.encode(x or "", seed, dropout, variants) for x in texts.to_pylist()]
+            found = [pieces.encode(x or "", seed, dropout) for x in texts.to_pylist()]
             offsets = pa.array([0, *accumulate(len(x) // 4 for x in found)], pa.int32())
             return [pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(found), np.int32)))]
         return run
