@@ -2,8 +2,8 @@
 
 The standard-library parser streams a page as events. Each block element gives one line with its
 text and its number of tags. The text-to-tag ratio of the lines is smoothed with a Gaussian, and
-lines above a threshold are content. The article is then every line of the page's sections that
-hold content, so that its short lines stay; elements that are furniture by their tag, role or class
+lines above a threshold are content. The article is then every line from the first to the last of the
+page's sections that hold content, so that its short lines and short sections stay; elements that are furniture by their tag, role or class
 (menus, adverts, forms, reader comments and the like) are left out before.
 """
 
@@ -24,9 +24,12 @@ FURNITURE = frozenset("head title script style noscript template nav footer asid
 SECTIONS = frozenset("html body article main section div table td aside header footer nav".split())
 # An open element that a new one of the same group ends.
 ENDS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|"
-    r"sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|comments?|replies|disqus|related|share|social|widget|toolbar|pagination)(?:$|[\s_\d-])", re.I)
+_NAME = (r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|"
+         r"sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|comments?|replies|disqus|related|share|social|widget|toolbar|pagination)")
+# A whole class or id: such names, perhaps with a number or a place.
+FURNITURE_NAMES = re.compile(rf"(?:^|\s)(?:(?:site|page|main|top)[_-])?{_NAME}(?:[_-]?(?:{_NAME}|\d+|left|right|top|bottom|box|bar|area|block|list|links|section))*(?:$|\s)", re.I)
+# Elements that hold the article, whatever their names.
+HOLDERS = frozenset("html body main article".split())
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog menu menubar".split())
 BLANKS = re.compile(r"\s+")
 
@@ -72,7 +75,7 @@ class PageLines(HTMLParser):
                     break
         _, furniture, section, article = self.open[-1]
         furniture = furniture or tag in FURNITURE or tag == "header" and not article
-        for name, value in attrs if not furniture else ():
+        for name, value in attrs if not furniture and tag not in HOLDERS else ():
             if value and (name in ("class", "id") and FURNITURE_NAMES.search(value) or name == "role" and value.lower() in FURNITURE_ROLES) or name == "hidden":
                 furniture = True
         if tag in SECTIONS and not article:
@@ -97,7 +100,7 @@ class PageLines(HTMLParser):
 
 
 def content_lines(lines: list[tuple[int, int, str]]) -> list[bool]:
-    """Lines in a section that holds a line of high smoothed text-to-tag ratio."""
+    """Lines from the first to the last section that holds a line of high smoothed text-to-tag ratio."""
     ratios = [len(text) / max(1, tags) for _, tags, text in lines]
     smooth = []
     for k in range(len(ratios)):
@@ -111,11 +114,9 @@ def content_lines(lines: list[tuple[int, int, str]]) -> list[bool]:
         if middle == threshold:
             break
         threshold = middle
-    weight: dict[int, int] = {}
-    for (section, _, text), ratio in zip(lines, smooth, strict=True):
-        weight[section] = weight.get(section, 0) + (len(text) if ratio >= threshold else 0)
-    most = max(weight.values(), default=0)
-    return [weight[section] > 0 and 4 * weight[section] >= most for section, _, _ in lines]
+    content = {section for (section, _, _), ratio in zip(lines, smooth, strict=True) if ratio >= threshold}
+    places = [k for k, (section, _, _) in enumerate(lines) if section in content]
+    return [places[0] <= k <= places[-1] for k in range(len(lines))] if places else [False] * len(lines)
 
 
 def main_text(html: str) -> str:
