@@ -31,9 +31,26 @@ NOTICES = {
            "are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
            "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
            "documentation and/or other materials provided with the distribution.",
-    "cc-by-nc": "Licensed under CC BY-NC 4.0.",
+    "bsl": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying "
+           "documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and "
+           "to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so",
+    "cc0": ("CC0 1.0 Universal", "Licensed under CC0"),
+    "epl": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at "
+           "https://www.eclipse.org/legal/epl-2.0/",
     "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
            "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "agpl": ("GNU Affero General Public License",),
+    "lgpl": ("GNU Lesser General Public License",),
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+           "the above copyright notice and this permission notice appear in all copies.",
+    "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this "
+           "file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, "
+                 "or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and "
+                 "by any means.",
+    "zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages "
+            "arising from the use of this software. Permission is granted to anyone to use this software for any purpose, including commercial "
+            "applications, and to alter it and redistribute it freely, subject to the following restrictions:",
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "
            "\"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, "
            "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to "
@@ -41,10 +58,17 @@ NOTICES = {
            "of the Software.",
 }
 
+# Creative Commons kinds; any version may follow.
+for _kind, _name in {"by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nd": "Attribution-NoDerivatives", "by-nc": "Attribution-NonCommercial",
+                     "by-nc-sa": "Attribution-NonCommercial-ShareAlike", "by-nc-nd": "Attribution-NonCommercial-NoDerivatives"}.items():
+    NOTICES[f"cc-{_kind}"] = (f"Licensed under CC {_kind}", *(f"licensed under {x} Creative Commons {_name}" for x in ("a", "the")))
+
 SHORTEST_RUN = 4
 # Words of a document between two chained runs, at most.
 GAP = 40
 COVERED = 0.6
+# Notices of fewer words differ from each other by one or two, so they must be covered whole.
+SHORT = 15
 
 
 @dataclass
@@ -59,10 +83,11 @@ class State:
 class Templates:
     """A generalised suffix automaton over the word hashes of all templates."""
 
-    def __init__(self, phrases: dict[str, str], notices: dict[str, str]):
-        self.labels = [*phrases.values(), *notices]
+    def __init__(self, phrases: dict[str, str], notices: dict[str, str | tuple[str, ...]]):
+        forms = [(label, form) for label, x in notices.items() for form in ((x,) if isinstance(x, str) else x)]
+        self.labels = [*phrases.values(), *(label for label, _ in forms)]
         self.states = [State({}, -1, 0, {})]
-        texts = pa.array([*phrases, *notices.values()], pa.large_string())
+        texts = pa.array([*phrases, *(form for _, form in forms)], pa.large_string())
         pairs = []
         self.sizes = []
         for block in blocks(texts, 1 << 40):
@@ -146,13 +171,13 @@ class Templates:
         return best
 
 
-def find_licences(docs: DataFrame, text: str = "text", phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None) -> DataFrame:
+def find_licences(docs: DataFrame, text: str = "text", phrases: dict[str, str] | None = None, notices: dict[str, str | tuple[str, ...]] | None = None) -> DataFrame:
     """``docs`` with the column ``licences``, a struct of what a whole text holds:
 
     n_words; n_phrases (all places of phrases), first_phrase and last_phrase (their smallest and largest
     first word, from 0; null without one), phrase_labels; labels (with those of covered notices), both
     sorted and distinct; score: the share covered of the best template, 1 for a phrase, 0 for nothing.
-    Phrases and notices (of two words or more) default to ``PHRASES`` and ``NOTICES``. Null and empty
+    A notice may have several forms. Phrases and notices (of two words or more) default to ``PHRASES`` and ``NOTICES``. Null and empty
     texts have no words and score 0.
     """
     templates = Templates(PHRASES if phrases is None else phrases, NOTICES if notices is None else notices)
@@ -179,7 +204,7 @@ def find_licences(docs: DataFrame, text: str = "text", phrases: dict[str, str] |
                 covered = {t: c for t, c in templates.coverage(runs).items()} | {t: 1.0 for _, t in places}
                 row, base = rows[doc], {templates.labels[t] for _, t in places}
                 row |= {"n_phrases": len(places), "phrase_labels": sorted(base), "score": max(covered.values()),
-                        "labels": sorted(base | {templates.labels[t] for t, c in covered.items() if c >= COVERED})}
+                        "labels": sorted(base | {templates.labels[t] for t, c in covered.items() if c >= (COVERED if templates.sizes[t] >= SHORT else 1)})}
                 if places:
                     row |= {"first_phrase": min(places)[0], "last_phrase": max(places)[0]}
             out += rows
