@@ -34,7 +34,7 @@ class PieceCounts:
 
     def count(self, block: Block) -> np.ndarray:
         """Tokens of every text of a block."""
-        words = split_words(block, NOT_BLANK)
+        words = split_words(block, NOT_BLANK, cased=True)
         distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         at = np.searchsorted(self.hashes, distinct)
         known = np.zeros(len(distinct), bool)
@@ -62,8 +62,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, folder: str | None = None, tex
     """``docs`` with the number of tokens of ``text`` in column ``into`` (replacing one of that name).
 
     ``tokenizer`` is a file of the tokenizers library whose pre-tokenizer drops white space, in
-    ``folder`` or else in the folder that each executor's TOKENIZER_DIR names. A-Z count as a-z, as in
-    a lower-casing tokenizer. No begin, end or padding tokens are added and nothing is cut; the
+    ``folder`` or else in the folder that each executor's TOKENIZER_DIR names. Case counts as the
+    library reads it, also in the strings of special tokens. No begin, end or padding tokens are added and nothing is cut; the
     strings of special tokens inside a text count as the library counts them. Null and empty texts
     have 0 tokens.
     """

@@ -1,7 +1,7 @@
 """Words of Arrow text columns as 64-bit hashes, found with whole-array arithmetic.
 
 A block is a run of neighbouring texts of about ``BLOCK_BYTES`` bytes. Words are maximal runs of
-non-separator bytes, with A-Z read as a-z; UTF-8 keeps every ASCII separator a single byte, so
+non-separator bytes, with A-Z read as a-z unless case is kept; UTF-8 keeps every ASCII separator a single byte, so
 byte runs and character runs are the same. Every separator set used here is ASCII.
 """
 
@@ -34,6 +34,7 @@ def _lower(byte: np.ndarray) -> np.ndarray:
 
 
 _BYTE_CODES = mix((_lower(np.arange(256)).astype(np.uint64) + np.uint64(1)) * _ODD) | np.uint64(1)
+_CASED_CODES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _ODD) | np.uint64(1)
 
 # True for bytes that belong to words.
 NOT_BLANK = np.ones(256, dtype=bool)
@@ -95,7 +96,7 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
         first = last
 
 
-def split_words(block: Block, in_word: np.ndarray) -> Words:
+def split_words(block: Block, in_word: np.ndarray, cased: bool = False) -> Words:
     """The words of every text of a block, equal words with equal hashes."""
     data, n = block.data, len(block.data)
     inside = np.zeros(n + 1, dtype=bool)
@@ -109,7 +110,7 @@ def split_words(block: Block, in_word: np.ndarray) -> Words:
     ends_at[edge] = before[edge]
     starts, ends = np.flatnonzero(starts_at), np.flatnonzero(ends_at)
     total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _power("up", max(n, 1))[:n], out=total[1:])
+    np.cumsum((_CASED_CODES if cased else _BYTE_CODES)[data] * _power("up", max(n, 1))[:n], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * _power("down", n + 1)[starts])
     return Words(hashes, starts, ends, np.searchsorted(starts, block.offsets))
 
