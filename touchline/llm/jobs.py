@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import decontaminate, discriminant, html_text, jaccard, licences, pieces, rules, secrets, sharding, token_counts
+from touchline.llm import caps, decontaminate, discriminant, html_text, jaccard, licences, pieces, rules, secrets, sharding, token_counts
 from touchline.llm.store import stored
 from touchline.sources.tables import table_path
 
@@ -84,3 +84,8 @@ def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     part = lambda name: F.col(f"licences.{name}")
     return found.select("doc_id", part("n_words"), part("n_phrases").alias("n_base"), part("first_phrase").alias("first_word"), part("last_phrase").alias("last_word"),
                         F.array_join(part("phrase_labels"), ",").alias("base_labels"), F.array_join(part("labels"), ",").alias("labels"), part("score"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every embedding among those with its label: cosine of 0.93 or more."""
+    return caps.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))

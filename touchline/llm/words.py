@@ -97,13 +97,33 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
 
 
 def split_words(block: Block, in_word: np.ndarray, cased: bool = False) -> Words:
-    """The words of every text of a block, equal words with equal hashes."""
-    data, n = block.data, len(block.data)
+    """The words of every text of a block, equal words with equal hashes.
+
+    A text longer than a few blocks is read in parts that end between words, so that little more than its words is held.
+    """
+    if len(block.data) <= 4 * BLOCK_BYTES:
+        return _split(block.data, block.offsets, in_word, cased)
+    found, first, n = [], 0, len(block.data)
+    while first < n:
+        last = min(n, first + BLOCK_BYTES)
+        while last < n and in_word[block.data[last - 1]]:
+            gap = np.flatnonzero(~in_word[block.data[last:last + BLOCK_BYTES]])
+            last = last + int(gap[0]) + 1 if len(gap) else min(n, last + BLOCK_BYTES)
+        edges = block.offsets[(block.offsets > first) & (block.offsets < last)] - first
+        part = _split(block.data[first:last], np.array([0, *edges, last - first]), in_word, cased)
+        found.append((part.hashes, part.starts + first, part.ends + first))
+        first = last
+    hashes, starts, ends = (np.concatenate(x) for x in zip(*found, strict=True))
+    return Words(hashes, starts, ends, np.searchsorted(starts, block.offsets))
+
+
+def _split(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, cased: bool) -> Words:
+    n = len(data)
     inside = np.zeros(n + 1, dtype=bool)
     inside[:n] = in_word[data]
     before = np.zeros(n + 1, dtype=bool)
     before[1:] = inside[:n]
-    edge = block.offsets[:-1]
+    edge = offsets[:-1]
     starts_at = inside & ~before
     ends_at = before & ~inside
     starts_at[edge] = inside[edge]
@@ -112,7 +132,7 @@ def split_words(block: Block, in_word: np.ndarray, cased: bool = False) -> Words
     total = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum((_CASED_CODES if cased else _BYTE_CODES)[data] * _power("up", max(n, 1))[:n], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * _power("down", n + 1)[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, block.offsets))
+    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
 def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
