@@ -1,10 +1,10 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.plain import frame
 from touchline.llm.periodic import Extensions, strongest, with_runs
-from pyspark.sql import functions as F
 
 
 def plain_runs(words):
@@ -30,6 +30,8 @@ def texts():
         for _ in range(rng.randint(0, 3)):
             words += (rng.choices(letters + "ü", k=rng.randint(1, 30)) * 60)[:rng.randint(1, 200)]
         out.append(rng.choice([" ", "\n ", "\t"]).join(words))
+    # texts of one word only, so that words of different texts are equal at many distances
+    out += [" ".join(["same"] * n) for n in (1, 5, 3, 23, 2, 8)] * 9 + [" ".join(rng.choices(["same", "other"], k=90)) for _ in range(40)]
     return [*out, None, "", " \n", "x " * 5000, " ".join(map(str, range(3000))) + " a b" * 12]
 
 

@@ -137,6 +137,8 @@ def find_runs(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     inside[ends] = False
     ended[ends], ended[inside] = np.arange(len(counts)), words
     place, period = _grid_points(ended, int(counts.max(initial=0)))
+    within = text_of[place] == text_of[place + period]
+    place, period = place[within], period[within]
     if not len(place):
         return (np.zeros(0, np.int64),) * 4
     some = np.unique(text_of[place])  # extensions are needed in these texts only
