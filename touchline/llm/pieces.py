@@ -1,37 +1,42 @@
 """SentencePiece encoding with seeded merge dropout, and lossless decoding.
 
 A merge-type (BPE) vocabulary joins neighbouring symbols in the order of its scores. Each candidate
-merge that the agenda brings up is skipped with the dropout rate as its probability, by itself at every
-place of a text. The choices follow from the seed and the text, so one text gets other segmentations
-under other seeds, and always the same one under the same seed.
+merge that the agenda brings up is skipped if its keyed hash, of the seed, the text, the place in the
+text and the candidate's number, is below the dropout rate. So one text gets other segmentations under
+other seeds, always the same one under the same seed, and a word varies from place to place.
 
 No piece of such a vocabulary runs across white space except runs of spaces, so a text is encoded
-unit by unit (spaces and the word behind them). A task keeps what units become without a skipped merge
-and with a given one skipped; which merges are skipped is drawn anew at every place.
+unit by unit (spaces and the word behind them). The hashes of all candidates of many units are computed
+at once; the agenda then runs once for each different unit and set of skipped candidates among them, side
+by side for all short units: each step takes the next candidate of every unit. Long texts are encoded in parts that end between units, so memory doesn't grow with a text.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from hashlib import blake2b
 from heapq import heapify, heappop, heappush
-from itertools import accumulate
-from math import inf, log
-from random import Random
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from touchline.llm.arrow import with_computed
+from touchline.llm.words import mix
 
 SPACE = "▁"
 UNIT = re.compile(" *[^ \t\n]+| +|[\t\n]+")
-# Units whose pieces a task keeps; beyond that it starts afresh.
-KEPT = 600_000
+WORD_END = re.compile("(?<=[^ \t\n])(?=[ \t\n])")
+# Characters encoded at a time, about.
+PART = 1_000_000
+# Symbols of the longest unit whose skipped candidates fit in 64 bits. A unit of n symbols has fewer than 3n candidates.
+SHORT = 21
+# Units merged side by side.
+ROWS = 20_000
+NO_MERGE = 2 ** 31 - 1
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Pieces:
@@ -55,27 +60,100 @@ class Pieces:
                     raise ValueError(f"{path}: the piece {piece!r} runs across white space")
                 self.rank[piece], self.ids[piece] = -model.get_score(k), k
                 self.bytes[k] = piece.replace(SPACE, " ").encode()
-        self.known: dict[tuple[str, float], tuple[bytes, int]] = {}
-
-    def segment(self, unit: str, skips: Iterator[float]) -> tuple[bytes, int]:
-        """The piece ids of one unit, as 32-bit numbers, and how many candidate merges came up.
-
-        ``skips``: the numbers of the candidates to skip, ascending from 0, infinity at the end.
+        self._tabulate()
+
+    def _tabulate(self) -> None:
+        """The merges as arrays: for each pair of symbols, the piece that they make and its place in the order of merging."""
+        scores = {score: place for place, score in enumerate(sorted(set(self.rank.values())))}
+        self.width = len(self.bytes)
+        self.pairs, self.places, self.made = np.array(sorted(
+            (self.ids[p[:k]] * self.width + self.ids[p[k:]], scores[score], self.ids[p])
+            for p, score in self.rank.items() for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids)).T.copy()
+        self.symbol = np.full(0x110000, -1, np.int32)  # of characters; -1 for those that only their bytes can write
+        for piece, k in self.ids.items():
+            if len(piece) == 1:
+                self.symbol[ord(piece)] = k
+        self.symbol[ord(" ")], self.symbol[ord(SPACE)] = self.symbol[ord(SPACE)], -1
+
+    def _place(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """When two symbols merge, NO_MERGE if never."""
+        key = left.astype(np.int64) * self.width + right
+        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == key) & (left >= 0) & (right >= 0), self.places[at], NO_MERGE)
+
+    def _side_by_side(self, symbols: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``segment`` for many units of known characters, a row of symbols each (-1 behind the last).
+
+        Gives all piece ids, their number for each unit, and how many candidates came up for each.
         """
+        n, size = symbols.shape
+        symbols = np.hstack([symbols, np.full((n, 2), -1, symbols.dtype)])  # nothing behind the end, and in front
+        after, before = np.tile(np.arange(1, size + 3), (n, 1)), np.tile(np.arange(-1, size + 1), (n, 1))
+        after[:, size:] = size
+        before[:, 0] = size + 1
+        agenda = np.full((n, size + 2), NO_MERGE)
+        agenda[:, :size] = self._place(symbols[:, :size], symbols[:, 1:size + 1])
+        met, row = np.zeros(n, np.int64), np.arange(n)
+        while len(row):
+            at = agenda[row].argmin(axis=1)
+            going = agenda[row, at] < NO_MERGE
+            row, at = row[going], at[going]
+            skip = (bits[row] >> met[row].astype(np.uint64) & np.uint64(1)).astype(bool)
+            met[row] += 1
+            agenda[row[skip], at[skip]] = NO_MERGE
+            r, i = row[~skip], at[~skip]
+            j = after[r, i]
+            k, h = after[r, j], before[r, i]
+            pair = np.searchsorted(self.pairs, symbols[r, i].astype(np.int64) * self.width + symbols[r, j])
+            symbols[r, i], symbols[r, j] = self.made[pair], -1
+            after[r, i], before[r, k] = k, i
+            agenda[r, j] = NO_MERGE
+            agenda[r, i] = self._place(symbols[r, i], symbols[r, k])
+            agenda[r, h] = self._place(symbols[r, h], symbols[r, i])
+        kept = symbols >= 0
+        return symbols[kept], kept.sum(axis=1), met
+
+    def segments(self, units: list[str], bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``segment`` for many units with the candidates ``bits`` to skip: all piece ids, their numbers and the candidates met."""
+        size = np.fromiter(map(len, units), np.int64, len(units))
+        code = self.symbol[np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        begin = np.cumsum(size) - size
+        plain = (size <= SHORT) & (np.add.reduceat(code < 0, begin) == 0) if len(units) else np.zeros(0, bool)
+        counts, met, flat, owner = np.zeros(len(units), np.int64), np.zeros(len(units), np.int64), [], []
+        order = np.flatnonzero(plain)
+        order = order[np.argsort(size[order], kind="stable")]
+        for first in range(0, len(order), ROWS):
+            rows = order[first:first + ROWS]
+            columns = np.arange(size[rows[-1]])
+            inside = columns < size[rows][:, None]
+            symbols = np.where(inside, code[np.minimum(begin[rows][:, None] + columns, len(code) - 1)], -1)
+            found, counts[rows], met[rows] = self._side_by_side(symbols, bits[rows])
+            flat.append(found)
+            owner.append(np.repeat(rows, counts[rows]))
+        for k in np.flatnonzero(~plain).tolist():
+            ids, met[k] = self.segment(units[k], int(bits[k]))
+            counts[k] = len(ids)
+            flat.append(np.array(ids, np.int32))
+            owner.append(np.full(len(ids), k))
+        if not flat:
+            return np.zeros(0, np.int32), counts, met
+        return np.concatenate(flat)[np.argsort(np.concatenate(owner), kind="stable")], counts, met
+
+    def segment(self, unit: str, skipped: int = 0) -> tuple[list[int], int]:
+        """The piece ids of one unit, and how many candidate merges came up. ``skipped`` has a bit for each to skip."""
         symbols = [SPACE if c == " " else "" if c == SPACE else c for c in unit]  # a literal SPACE goes by its bytes
         size, rank = len(symbols), self.rank
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         agenda = [(r, i, len(a), len(b)) for i, (a, b) in enumerate(zip(symbols, symbols[1:], strict=False)) if a and b and (r := rank.get(a + b)) is not None]
         heapify(agenda)
-        met, skip = 0, next(skips)
+        met = 0
         while agenda:
             _, i, left, right = heappop(agenda)
             j = after[i]
             if j >= size or len(symbols[i]) != left or len(symbols[j]) != right or not left:
                 continue  # one of the two has merged since
             met += 1
-            if met > skip:
-                skip = next(skips)
+            if skipped and skipped >> (met - 1) & 1:
                 continue
             symbols[i] += symbols[j]
             symbols[j] = ""
@@ -93,55 +171,103 @@ class Pieces:
             else:
                 out += [self.byte_ids[b] for b in (symbols[i] or SPACE).encode()]
             i = after[i]
-        return array("i", out).tobytes(), met
-
-    def _kept(self, unit: str, skip: float) -> tuple[bytes, int]:
-        """``segment`` with one candidate skipped, or none if ``skip`` is infinite."""
-        found = self.known.get((unit, skip))
-        if found is None:
-            if len(self.known) >= KEPT:
-                self.known.clear()
-            found = self.known[unit, skip] = self.segment(unit, iter((skip, inf)))
-        return found
-
-    def encode(self, text: str, seed: int, dropout: float) -> bytes:
-        """The ids of a text, as 32-bit numbers."""
-        if not text:
-            return b""
-        draw = Random(int.from_bytes(blake2b(text.encode(), digest_size=8, key=seed.to_bytes(8, "little")).digest(), "little")).random
-        scale = log(1 - dropout) if dropout < 1 else -inf
-
-        def gap() -> float:
-            """Candidates up to the next one to skip."""
-            return int(log(1 - draw()) / scale) if scale else inf
-
-        def drawn(*first: float) -> Iterator[float]:
-            nonlocal skip
-            yield from first
-            while True:
-                yield skip
-                skip += 1 + gap()
-
-        out, skip = [], gap()  # skip counts from the first candidate of the unit
-        for unit in UNIT.findall(" " + text):
-            if len(unit) >= 100:
-                found, met = self.segment(unit, drawn())
-            else:
-                found, met = self._kept(unit, inf)
-                if skip < met:
-                    first = skip
-                    skip += 1 + gap()
-                    found, met = self._kept(unit, first)
-                    if skip < met:
-                        found, met = self.segment(unit, drawn(first))
-            skip -= met
-            out.append(found)
-        return b"".join(out)
+        return out, met
+
+    def encode_parts(self, parts: list[tuple[int, str]], dropout: float) -> list[np.ndarray]:
+        """The ids of each (key, part of a text); the key decides on dropout."""
+        lists = [UNIT.findall(part) for _, part in parts]
+        counts = np.array([len(units) for units in lists])
+        codes = {unit: k for k, unit in enumerate(dict.fromkeys(u for units in lists for u in units))}
+        unit = np.fromiter((codes[u] for units in lists for u in units), np.int64, counts.sum())
+        names, chosen = list(codes), unit
+        flat, lengths, met = self.segments(names, np.zeros(len(names), np.uint64))
+        if dropout and len(unit):
+            size = np.array(list(map(len, names)))
+            candidates = (3 * size)[unit]
+            first = np.cumsum(candidates) - candidates
+            of_part = np.repeat(np.array([key for key, _ in parts], np.uint64), counts)
+            begin = np.repeat(first[np.minimum(np.cumsum(counts) - counts, len(first) - 1)], counts)
+            limit = np.uint64(min(dropout * 2.0 ** 64, 2.0 ** 64 - 2048))
+            base = of_part + (first - begin).astype(np.uint64) * _STEP
+
+            def skips(at: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                """(unit, candidate) of the skipped ones among the first n[k] candidates of the units at[k]."""
+                which = np.repeat(np.arange(len(at)), n)
+                number = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
+                low = mix(base[at][which] + number.astype(np.uint64) * _STEP) < limit
+                return which[low], number[low]
+
+            hit = np.unique(skips(np.arange(len(unit)), met[unit])[0])  # all others merge as without dropout
+            long = size[unit[hit]] > SHORT
+            short = hit[~long]
+            bits = np.zeros(len(short), np.uint64)
+            which, number = skips(short, candidates[short])
+            np.bitwise_or.at(bits, which, np.uint64(1) << number.astype(np.uint64))
+            # Most units meet few candidates more than without dropout, so the first bits decide.
+            seen = np.minimum(met[unit[short]] + 2, 63)
+            early = bits & ((np.uint64(1) << seen.astype(np.uint64)) - np.uint64(1))
+            kinds, kind = np.unique(np.stack([unit[short].astype(np.uint64), early]), axis=1, return_inverse=True)
+            some = self.segments([names[k] for k in kinds[0].tolist()], kinds[1])
+            rest = np.flatnonzero(some[2][kind] > seen)
+            more = self.segments([names[k] for k in unit[short[rest]].tolist()], bits[rest])
+            chosen = unit.copy()
+            chosen[short] = len(names) + kind
+            chosen[short[rest]] = len(names) + len(some[1]) + np.arange(len(rest))
+            chosen[hit[long]] = len(names) + len(some[1]) + len(rest) + np.arange(long.sum())
+            last = []
+            for at in hit[long].tolist():
+                flags = np.zeros(candidates[at], bool)
+                flags[skips(np.array([at]), candidates[at:at + 1])[1]] = True
+                last.append(self.segment(names[unit[at]], int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little"))[0])
+            flat = np.concatenate([flat, some[0], more[0], *(np.array(ids, np.int32) for ids in last)])
+            lengths = np.concatenate([lengths, some[1], more[1], np.array([len(ids) for ids in last], np.int64)])
+        n = lengths[chosen]
+        source = np.repeat((np.cumsum(lengths) - lengths)[chosen] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        ends = np.concatenate([[0], np.cumsum(n)])[np.concatenate([[0], np.cumsum(counts)])]
+        ids = flat[source]
+        return [ids[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+
+    def encode(self, texts: list[str], seed: int = 0, dropout: float = 0.0) -> pa.Array:
+        """The ids of every text, as lists."""
+        found: list[np.ndarray] = []
+        lengths = np.zeros(len(texts), np.int64)
+        held, owners, size = [], [], 0
+
+        def flush() -> None:
+            ids = self.encode_parts(held, dropout)
+            np.add.at(lengths, owners, [len(x) for x in ids])
+            found.extend(ids)
+            held.clear()
+            owners.clear()
+
+        for k, text in enumerate(texts):
+            key = int.from_bytes(blake2b(text.encode(), digest_size=8, key=seed.to_bytes(8, "little")).digest(), "little")
+            for part in _parts(" " + text if text else ""):
+                held.append((key, part))
+                owners.append(k)
+                key = (key * 6364136223846793005 + 1442695040888963407) % (1 << 64)  # another one for the next part
+                size += len(part)
+                if size >= PART:
+                    flush()
+                    size = 0
+        if held:
+            flush()
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids))[1:].decode()
 
 
+def _parts(text: str) -> Iterator[str]:
+    """A text in parts of about PART characters that end behind a word."""
+    first = 0
+    while first < len(text):
+        end = WORD_END.search(text, first + PART)
+        last = end.start() if end else len(text)
+        yield text[first:last]
+        first = last
+
+
 _models: dict[str, Pieces] = {}
 
 
@@ -166,11 +292,7 @@ def encode_pieces(docs: DataFrame, model: str, seed: int = 0, dropout: float = 0
     def compute():
         pieces = _model(_path(model, folder))
 
-        def run(texts: pa.Array) -> list:
-            found = [pieces.encode(x or "", seed, dropout) for x in texts.to_pylist()]
-            offsets = pa.array([0, *accumulate(len(x) // 4 for x in found)], pa.int32())
-            return [pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(found), np.int32)))]
-        return run
+        return lambda texts: [pieces.encode([x or "" for x in texts.to_pylist()], seed, dropout)]
 
     return with_computed(docs, text, {into: "array<int>"}, compute)
 
