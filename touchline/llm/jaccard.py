@@ -11,7 +11,8 @@ connected are compared. Large groups of near copies therefore cost a number of c
 with their size, not with its square, and no link between different components can be missed.
 
 Every link joins two sets of one component. To count all links, a component's sets are dealt into
-blocks, each pair of blocks goes to a task of its own, and all pairs of sets in it are compared exactly.
+blocks, each pair of blocks goes to a task of its own, and all pairs of sets in it are compared exactly:
+near copies share most n-grams, so only the few that a set lacks or has besides are counted pair by pair.
 
 N-grams are 48-bit hashes in 64-bit numbers. Between the counting steps they travel in packed
 pieces: columns of sorted numbers with their bytes transposed, which compress well.
@@ -41,10 +42,12 @@ GRAMS_PER_PIECE = 1_000_000
 HUBS = 16
 WORTH = 30
 # Sets and n-grams in one block of a component, about.
-SETS_PER_BLOCK = 400
-GRAMS_PER_BLOCK = 500_000
-# N-grams whose membership one matrix holds.
+SETS_PER_BLOCK = 4000
+GRAMS_PER_BLOCK = 2_500_000
+# N-grams whose membership one matrix holds, the longest list whose pairs are counted one by one, and how many of these at a time.
 GRAMS_PER_MATRIX = 4096
+SHORT_LIST = 100
+PAIRS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -241,14 +244,17 @@ def _connecting_links(sets: DataFrame, rule: Similarity) -> DataFrame:
                    .select("gram", "set_id", "size", "cells", (F.col("alone") + F.col("at")).alias("place")), "lists")
 
     links = sets.sparkSession.createDataFrame([], "a long, b long")
+    known = sets.sparkSession.createDataFrame([], "node long, component long")
     for turn in count():
-        mixed = stored(_mixed_lists(lists, links), "mixed")
+        mixed = stored(_mixed_lists(lists, known), "mixed")
         pairs = stored(_hub_pairs(mixed, rule.percent, turn), "pairs")
         found = stored(_verified(pairs, sets, rule.percent), "links")
-        links = links.unionAll(found)
-        if WORTH * found.count() <= pairs.count():
+        links, n_found = links.unionAll(found), found.count()
+        if n_found:
+            known = _joined_components(known, found)
+        if WORTH * n_found <= pairs.count():
             break
-    mixed = stored(_mixed_lists(lists, links), "mixed")
+    mixed = stored(_mixed_lists(lists, known), "mixed") if n_found else mixed
 
     x, y = (mixed.select("gram", F.col("component").alias(f"{name}_component"), F.col("member").alias(name)) for name in ("x", "y"))
     crossing = (x.join(y, "gram").filter((F.col("x_component") < F.col("y_component")) & _may_link("x", "y", rule.percent))
@@ -256,9 +262,20 @@ def _connecting_links(sets: DataFrame, rule: Similarity) -> DataFrame:
     return links.unionAll(_verified(crossing, sets, rule.percent))
 
 
-def _mixed_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
+def _joined_components(known: DataFrame, links: DataFrame) -> DataFrame:
+    """``known`` (node, component) with further links: only the components that these touch are joined."""
+    side = lambda name: known.select(F.col("node").alias(name), F.col("component").alias(f"{name}_component"))
+    between = links.join(side("a"), "a", "left").join(side("b"), "b", "left")
+    ends = between.select(F.coalesce("a_component", "a").alias("a"), F.coalesce("b_component", "b").alias("b"))
+    joined = connected_components(ends).select(F.col("node").alias("component"), F.col("component").alias("now"))
+    moved = known.join(joined, "component", "left").select("node", F.coalesce("now", "component").alias("component"))
+    new = joined.join(known.select("component"), "component", "left_anti").select(F.col("component").alias("node"), F.col("now").alias("component"))
+    return stored(moved.unionAll(new), "components")
+
+
+def _mixed_lists(lists: DataFrame, known: DataFrame) -> DataFrame:
     """(gram, component, member): the lists whose members aren't all connected yet."""
-    known = connected_components(links).withColumnRenamed("node", "set_id")
+    known = known.withColumnRenamed("node", "set_id")
     named = lists.join(known, "set_id", "left").select("gram", F.coalesce("component", "set_id").alias("component"), F.struct("set_id", "size", "place", "cells").alias("member"))
     mixed = named.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     return named.join(mixed.select("gram"), "gram", "left_semi")
@@ -276,6 +293,49 @@ def _hub_pairs(mixed: DataFrame, percent: int, turn: int) -> DataFrame:
             .select(F.col("hub.set_id").alias("a"), F.col("member.set_id").alias("b")).distinct())
 
 
+def _shared_grams(owner: np.ndarray, gram: np.ndarray, left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
+    """The number of n-grams that each of the sets ``left`` shares with each of the sets ``right``; set owner[k] has gram[k].
+
+    For an n-gram that most of the ``n`` sets have, the sets without it are listed: two sets share it unless one is listed.
+    """
+    members = np.bincount(gram)
+    often = 2 * members > n
+    common = np.flatnonzero(often)
+    lacks = np.ones((n, len(common)), bool)
+    mine = often[gram]
+    lacks[owner[mine], np.searchsorted(common, gram[mine])] = False
+    lacking, which = np.nonzero(lacks)
+    less = np.bincount(lacking, minlength=n)
+    owner, gram = np.concatenate([owner[~mine], lacking]), np.concatenate([gram[~mine], common[which]])
+    order = np.argsort(gram, kind="stable")
+    owner, gram = owner[order], gram[order]
+    both = (len(common) - less[left][:, None] - less[right][None, :]).astype(np.int32)
+
+    length = np.bincount(gram, minlength=len(members))
+    column = np.cumsum(length > SHORT_LIST) - 1
+    long = length[gram] > SHORT_LIST
+    listed, at = owner[long], column[gram[long]]
+    for low in range(0, int(at[-1]) + 1 if len(at) else 0, GRAMS_PER_MATRIX):
+        here = slice(*np.searchsorted(at, (low, low + GRAMS_PER_MATRIX)))
+        has = np.zeros((n, min(GRAMS_PER_MATRIX, int(at[-1]) + 1 - low)), np.float32)
+        has[listed[here], at[here] - low] = 1
+        both += (has[left] @ has[right].T).astype(np.int32)
+
+    row, position = np.full(n, -1), np.full(n, -1)
+    row[left], position[right] = np.arange(len(left)), np.arange(len(right))
+    owner, gram = owner[~long], gram[~long]
+    size = length[gram]
+    first = np.searchsorted(gram, gram)
+    cuts = np.searchsorted(np.cumsum(size), np.arange(PAIRS, int(size.sum()) + PAIRS, PAIRS), side="left") + 1
+    for low, high in zip([0, *cuts.tolist()], cuts.tolist(), strict=False):
+        n_pairs = size[low:high]
+        other = np.repeat(first[low:high] - np.cumsum(n_pairs) + n_pairs, n_pairs) + np.arange(n_pairs.sum())
+        x, y = row[np.repeat(owner[low:high], n_pairs)], position[owner[other]]
+        inside = (x >= 0) & (y >= 0)
+        both += np.bincount(x[inside] * len(right) + y[inside], minlength=both.size).reshape(both.shape).astype(np.int32)
+    return both
+
+
 def _links_within(percent: int):
     """For a pair of blocks (or one block with itself): the documents that each set links with in the other block."""
     def run(rows: pa.Table) -> pa.Table:
@@ -283,16 +343,9 @@ def _links_within(percent: int):
         lists = rows.column("grams").combine_chunks()
         owner = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
         _, gram = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        order = np.argsort(gram, kind="stable")
-        owner, gram = owner[order], gram[order]
         left = np.flatnonzero(block == block.min())
         right = np.flatnonzero(block == block.max())
-        both = np.zeros((len(left), len(right)), np.float32)
-        for low in range(0, int(gram[-1]) + 1, GRAMS_PER_MATRIX):
-            here = slice(*np.searchsorted(gram, (low, low + GRAMS_PER_MATRIX)))
-            has = np.zeros((len(ids), min(GRAMS_PER_MATRIX, int(gram[-1]) + 1 - low)), np.float32)
-            has[owner[here], gram[here] - low] = 1
-            both += has[left] @ has[right].T
+        both = _shared_grams(owner, gram, left, right, len(ids))
         linked = (100 + percent) * both.astype(np.int64) >= percent * (size[left][:, None] + size[right][None, :])
         linked &= ids[left][:, None] != ids[right][None, :]
         found = np.zeros(len(ids), np.int64)
