@@ -7,9 +7,11 @@ kept AS (SELECT ticket_id, CAST(leg_no AS INT) AS leg_no, leg.match_id AS match_
 px AS (
   SELECT t.ticket_id, CAST(count(k.leg_no) AS INT) AS n_legs,
          coalesce(product(CASE WHEN regexp_full_match(trim(k.odd_text), '[0-9]+([.][0-9]+)?') THEN TRY_CAST(trim(k.odd_text) AS DOUBLE) ELSE 1.0 END ORDER BY k.leg_no), 1.0) AS odds_product,
-         CAST(coalesce(any_value(t.stake), 0) AS DECIMAL(18,6)) AS stake_used
+         CAST(coalesce(any_value(t.stake), 0) AS DECIMAL(18,6)) AS stake_used,
+         list_reduce(list(CASE WHEN regexp_full_match(trim(k.odd_text), '[0-9]+([.][0-9]+)?') THEN CAST(replace(trim(k.odd_text), '.', '') AS HUGEINT) ELSE 1 END), lambda a, b: a * b) AS digits,
+         CAST(6 + coalesce(sum(CASE WHEN regexp_full_match(trim(k.odd_text), '[0-9]+[.][0-9]+') THEN length(regexp_extract(trim(k.odd_text), '[.]([0-9]+)$', 1)) END), 0) AS INT) AS places
   FROM t LEFT JOIN kept k USING (ticket_id) GROUP BY t.ticket_id),
-priced AS (SELECT *, CAST(CASE WHEN abs(stake_used) < 10000000 AND abs(odds_product) < 1000000
-                             THEN round(CAST(stake_used AS DECIMAL(13,6)) * CAST(CAST(odds_product AS VARCHAR) AS DECIMAL(24,18)), 2)
-                             ELSE round(stake_used * CAST(odds_product AS DECIMAL(30,12)), 2) END AS DECIMAL(22,2)) AS potential FROM px)
+priced AS (SELECT ticket_id, n_legs, odds_product, stake_used,
+                  CAST(sign(stake_used) * CAST((CAST(abs(stake_used) * 1000000 AS HUGEINT) * digits + CAST('5' || repeat('0', places - 3) AS HUGEINT)) // CAST('1' || repeat('0', places - 2) AS HUGEINT) AS DECIMAL(24,0))
+                       * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(22,2)) AS potential FROM px)
 SELECT * FROM priced
