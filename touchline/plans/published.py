@@ -64,3 +64,8 @@ def ticket_settlement_run(spark: SparkSession, data_dir: str) -> DataFrame:
     book = artifact_dir(spark, "settlement", data_dir)
     tickets.run_settlement(spark, data_dir, book)
     return spark.read.parquet(f"{book}/payout_entries").select("ticket_id", "account_id", F.col("kind"), "amount", "entry_at")
+
+
+def account_books_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every account's books: debit accepted tickets, credit won ones once, and carry the balance through."""
+    return tickets.run_account_books(spark, data_dir, artifact_dir(spark, "books", data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import ledger, tickets
+from touchline.operators import books, ledger, tickets
 from touchline.sources import accounts, sinks
 from touchline.sources.tables import read_table
 
@@ -182,3 +182,31 @@ def remove_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     drops = (asked.filter("leg_no is not null").join(placed, "ticket_id")
              .filter((F.col("requested_at") <= F.col("placed_at")) & F.col("leg_no").between(F.lit(1), F.col("_n"))))
     return tickets.apply_removals(t, asked.filter("leg_no is null"), drops.select("ticket_id", "leg_no"))
+
+
+def _booked(rows: DataFrame) -> DataFrame:
+    return rows.filter("booked").select("kind", "ref_id", "account_id", F.col("at").alias("booked_at"), "amount", "balance_after")
+
+
+def _books(spark: SparkSession, data_dir: str) -> DataFrame:
+    return books.account_books(_tickets(spark, data_dir), _ledger(spark, data_dir), final_scores(spark, data_dir))
+
+
+def account_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every booked credit, reset, stake and payout with the account's balance after it."""
+    return _booked(_books(spark, data_dir))
+
+
+def run_account_books(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The books with their outputs, in ``out_dir``; returns the booked events.
+
+    Writes ``refused_tickets`` (with the reason) and ``closing_balances``, and appends stakes and payouts that
+    aren't there yet to ``ledger``, so a rerun adds nothing.
+    """
+    rows = _books(spark, data_dir)
+    booked = _booked(rows)
+    refused = rows.filter("kind = 'stake' AND NOT booked").select(F.col("ref_id").alias("ticket_id"), "account_id", F.col("at").alias("placed_at"), "reason")
+    sinks.write_parquet(refused, f"{out_dir}/refused_tickets")
+    sinks.write_parquet(books.closing_balances(rows), f"{out_dir}/closing_balances")
+    sinks.append_once(spark, booked.filter("kind IN ('stake', 'payout')"), f"{out_dir}/ledger", ["kind", "ref_id"])
+    return booked

@@ -26,8 +26,8 @@ def write_json_documents(df: DataFrame, path: str, mode: str = "overwrite") -> N
     df.write.mode(mode).option("encoding", "UTF-8").option("ignoreNullFields", False).json(path)
 
 
-def append_once(spark: SparkSession, df: DataFrame, path: str, key: str) -> DataFrame:
-    """Append only the rows whose ``key`` is not stored yet; returns what was appended.
+def append_once(spark: SparkSession, df: DataFrame, path: str, key: str | list[str]) -> DataFrame:
+    """Append only the rows whose ``key`` (one or several columns) is not stored yet; returns what was appended.
 
     Rerunning a job on the same inputs therefore appends nothing the second time.
     """
