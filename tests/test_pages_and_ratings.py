@@ -56,13 +56,11 @@ def brute_force(html: str, limit: int = 100):
         inner = [j for j in range(i + 1, len(nodes)) if _inside(nodes, j, i)]
         home = [j for j in inner if "event__participant--home" in nodes[j]["classes"]]
         away = [j for j in inner if "event__participant--away" in nodes[j]["classes"]]
-        m = SCORE.search("".join(n["texts"]))
+        m = SCORE.search(" | ".join(x.strip() for x in n["texts"] if x.strip()))
         if not (home and away and m):
             continue
         labels = [j for j in range(i) if {"date", "event__time"} & set(nodes[j]["classes"])]
-        label = "".join(nodes[labels[-1]]["texts"]).strip() if labels else "unknown"
-        h = "".join(nodes[home[0]]["texts"]).strip()
-        a = "".join(nodes[away[0]]["texts"]).strip()
+        label, h, a = ("".join(x.strip() for x in nodes[j]["texts"]) if j is not None else "unknown" for j in (labels[-1] if labels else None, home[0], away[0]))
         rows.append((label, f"{h} {m.group(1)}-{m.group(2)} {a}"))
     rows = rows[:limit]
     for n in nodes:
@@ -87,6 +85,18 @@ def test_page_results_match_a_dom_walk(spark, folder):
         assert have == want, page["page_id"]
 
 
+def test_nested_blocks_and_pieces(spark):
+    """Made-up pages: list items as blocks, names with tags inside, digits next to each other, boards with several parts."""
+    from touchline.sources.pages import extract_page_results
+    block = ('<li class="x event__match"><span class="event__time">12.05. <b>18:00</b></span><div class="event__participant--home"><i>Ober</i> hausen</div>'
+             '<div><div class="event__participant--away big">Nord<br>heim</div></div><em>1</em><div class="event__score">2 - 1</div></li>')
+    pages = [(1, f'<p class="date">Mai</p><ul>{block}{block}</ul>'), (2, '<div class="event__match"><div class="event__participant--home">A</div>1-0</div>'),
+             (3, '<div class="scoreboard"><div><div>A</div></div>3<br>-<div>1</div><div>B &amp; C</div></div><div class="scoreboards">x</div>'), (4, None), (5, "")]
+    frame = spark.createDataFrame([(k, None, html) for k, html in pages], "page_id bigint, fetched_at timestamp_ntz, html string")
+    found = [tuple(r) for r in extract_page_results(frame).orderBy("page_id", "row_no").collect()]
+    assert found == [(1, 1, "Mai", "Oberhausen 2-1 Nordheim"), (1, 2, "12.05.18:00", "Oberhausen 2-1 Nordheim"), (3, 1, "unknown", "A | 3 | - | 1 | B & C")]
+
+
 def test_elo_matches_a_plain_loop(spark, sf001):
     hist = sorted(pq.read_table(table_path(sf001, "match_results")).to_pylist(),
                   key=lambda r: (r["match_date"], r["match_id"]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 
-from touchline.plans import JOBS
+from touchline.plans import JOBS, published
 from touchline.sources import sinks
 
 # Jobs whose output is exchanged as a header CSV or as one JSON document per row.
@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"touchline-{args.job}").getOrCreate()
-    df = JOBS[args.job](spark, args.data)
+    df = getattr(published, args.job, JOBS[args.job])(spark, args.data)  # with the tables that a run leaves for others
     fmt = args.format or ("csv" if args.job in CSV_JOBS else "json" if args.job in JSON_JOBS else "parquet")
     if fmt == "csv":
         sinks.write_csv(df, args.out)

@@ -20,7 +20,7 @@ JOBS = {
         "rated_feature_table", "symmetric_feature_table", "identity_feature_table", "elo_ratings",
         "elo_parameter_sweep", "latest_team_state", "team_catalog", "chronological_history",
         "match_outcome_labels", "match_targets", "tournament_importance", "history_before_cutoff",
-        "recency_weights", "class_weights", "encode_team_ids",
+        "recency_weights", "class_weights", "encode_team_ids", "team_pools", "team_strength_ratings",
     ]
 }
 JOBS.update({
@@ -29,7 +29,7 @@ JOBS.update({
         "extract_odds_cards", "latest_market_odds", "implied_probabilities", "pick_outcome", "odds_movement",
         "market_scoreline_grid", "top_scorelines", "market_backtest", "backtest_summary",
         "market_favourite_report", "resolve_team_aliases", "known_team_fixtures", "extract_page_results",
-        "parse_result_lines", "combine_result_sources",
+        "parse_result_lines", "combine_result_sources", "harvest_page_results", "refresh_match_archive",
     ]
 })
 JOBS.update({
@@ -38,7 +38,7 @@ JOBS.update({
         "ingest_bet_tickets", "ingest_ledger_entries", "final_scores", "account_balance_history",
         "account_statement", "dedupe_ticket_legs", "price_tickets", "validate_tickets", "grade_legs",
         "settle_tickets", "refund_legs", "ticket_history", "ticket_settlement_run", "export_ticket_history_json",
-        "settlement_ledger_reconciliation", "remove_tickets",
+        "settlement_ledger_reconciliation", "remove_tickets", "account_books",
     ]
 })
 

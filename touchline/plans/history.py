@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import outcome, tournament_importance as importance_expr
 from touchline.functions.outcomes import encode_outcome
-from touchline.operators import features, ratings, temporal
+from touchline.operators import features, ratings, strengths, temporal
 from touchline.plans.store import save_table
 from touchline.sources.tables import read_history, read_matches, read_rankings, read_table
 
@@ -266,3 +266,13 @@ def encode_team_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return (names.join(vocab, "team", "left")
             .select("team", F.coalesce("team_id", F.lit(-1)).cast("int").alias("team_id"),
                     F.col("team_id").isNotNull().alias("in_history")))
+
+
+def team_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The independent pools of teams in every week of the played history."""
+    return ratings.weekly_pools(read_history(spark, data_dir))
+
+
+def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's strength before each year, from all earlier results together."""
+    return strengths.yearly_strengths(read_history(spark, data_dir))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions import outcome
 from touchline.functions.parsing import strip_ws
-from touchline.operators import markets, metrics, temporal
-from touchline.sources import pages
+from touchline.operators import archive, markets, metrics, temporal
+from touchline.sources import accounts, pages
 from touchline.sources.tables import read_matches, read_rankings, read_table
 
 
@@ -146,3 +146,14 @@ def combine_result_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["source", "match_id", "line_id", "match_date", "home_team", "away_team", "home_score", "away_score",
             "tournament", "neutral"]
     return archive.unionByName(lines, allowMissingColumns=True).select(*cols)
+
+
+def harvest_page_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dated result on the stored results pages, and whether the archive lacks, confirms or contradicts it."""
+    return archive.compare_results(pages.harvest_results(read_table(spark, data_dir, "result_pages")), read_matches(spark, data_dir))
+
+
+def refresh_match_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results archive with scores from user reports and result lines where it has none, and new matches from the lines."""
+    lines = parse_result_lines(spark, data_dir).filter(F.col("reject_reason").isNull())
+    return archive.refreshed(read_matches(spark, data_dir), accounts.final_scores(read_table(spark, data_dir, "score_reports")), lines)

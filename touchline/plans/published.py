@@ -1,12 +1,14 @@
 """Jobs whose table other systems read: each run writes it to shared storage and returns the stored rows.
 
-A run gets a folder of its own, ``spark.checkpoint.dir``/published/JOB-ID, with the rows as Parquet
-and, for tables that are exchanged as text, as CSV with a header or JSON beside it. The row returned
-is the row stored, so nothing is computed twice.
+Every run of a job over one data folder gets a folder of its own beside the earlier ones, under
+``spark.checkpoint.dir``, with the rows as Parquet and, for tables that are exchanged as text, as CSV with a header
+or JSON beside it. ``latest_rows`` reads the last run that was completed, so readers never see half a table.
+The row returned is the row stored, so nothing is computed twice.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 from functools import wraps
@@ -16,17 +18,30 @@ from pyspark.sql import functions as F
 
 from touchline.plans import history, markets, models, tickets
 from touchline.plans.store import artifact_dir
-from touchline.session import ensure_checkpoint_dir
 from touchline.sources import sinks
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
+def _runs_of(spark: SparkSession, name: str, data_dir: str) -> str:
+    return artifact_dir(spark, f"published/{name}", data_dir)
+
+
+def latest_rows(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """The table of job ``name`` over ``data_dir`` as its last complete run wrote it."""
+    runs = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_runs_of(spark, name, data_dir))
+    files = runs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = files.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(runs, "*/rows/_SUCCESS")) or []
+    if not len(done):
+        raise FileNotFoundError(f"{name} has no complete run over {data_dir}")
+    return spark.read.parquet(max(str(f.getPath().getParent()) for f in done))
+
+
 def published(job: Job, text_writer: Callable[[DataFrame, str], None] | None = None) -> Job:
     """``job`` with its table written; ``text_writer`` adds a copy in an exchange format."""
     @wraps(job)
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/published/{job.__name__}-{uuid.uuid4().hex}"
+        folder = f"{_runs_of(spark, job.__name__, data_dir)}/{time.time_ns():020d}-{uuid.uuid4().hex}"
         rows = job(spark, data_dir)
         sinks.write_parquet(rows, f"{folder}/rows")
         stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
@@ -45,6 +60,8 @@ rated_feature_table = published(history.rated_feature_table)
 symmetric_feature_table = published(history.symmetric_feature_table)
 extract_odds_cards = published(markets.extract_odds_cards)
 extract_page_results = published(markets.extract_page_results)
+harvest_page_results = published(markets.harvest_page_results)
+refresh_match_archive = published(markets.refresh_match_archive)
 parse_result_lines = published(markets.parse_result_lines)
 combine_result_sources = published(markets.combine_result_sources, sinks.write_csv)
 market_backtest = published(markets.market_backtest)

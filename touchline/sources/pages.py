@@ -1,9 +1,8 @@
-"""Extraction from stored web pages and text files, as row-local Column expressions.
+"""Extraction from stored web pages and text files, row by row.
 
-A page is one row; everything found in it is computed with regular
-expressions and higher-order array functions inside that row, so extraction
-needs no shuffle and scales with the number of pages. Only the block shapes
-the project's pages use are recognised (this is not a general HTML parser).
+A page is one row; everything found in it is computed inside that row, so extraction needs no shuffle and
+scales with the number of pages. Odds cards have one fixed form, which a regular expression finds; results
+pages nest their elements and are read by ``results_html``.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import DECIMAL_TEXT, strip_ws
+from touchline.sources.results_html import read_pages
 
 # An odds card: an opening div whose class is "card match-row", then data-id,
 # data-home, data-away and data-odds, single spaces apart, double-quoted; case-insensitive.
@@ -42,64 +42,47 @@ def extract_odds_cards(pages: DataFrame) -> DataFrame:
         price(0).alias("odds_home"), price(1).alias("odds_draw"), price(2).alias("odds_away"))
 
 
-# Results pages. A class-token test: the class list holds the word itself, not a longer word.
-def _class_token(word: str) -> str:
-    return r'class="[^"]*(?<![\w-])' + word + r'(?![\w-])[^"]*"'
-
-
-_BLOCK_OPEN = r'<div[^>]*' + _class_token("event__match") + r'[^>]*>'
-_LABEL = r'class="[^"]*(?<![\w-])(?:date|event__time)(?![\w-])[^"]*"[^>]*>([^<]*)<'
-_HOME = _class_token("event__participant--home") + r'[^>]*>([^<]*)<'
-_AWAY = _class_token("event__participant--away") + r'[^>]*>([^<]*)<'
-_SCORE = "([0-9]+)\\s*[-\\u2013]\\s*([0-9]+)"
-_SCOREBOARD = r'<div[^>]*' + _class_token("scoreboard") + r'[^>]*>(.*?)</div>'
-_ROW = "struct<date_label:string,scoreline:string>"
-
+def extract_page_results(pages: DataFrame, limit: int = 100) -> DataFrame:
+    """Up to ``limit`` (date_label, scoreline) rows per results page, topped up from scoreboards.
 
-def _match_row(content, label):
-    """Row of one match block, or null when it lacks a participant or a score."""
-    text = F.regexp_replace(content, "<[^>]*>", "")
-    home = strip_ws(F.regexp_extract(content, _HOME, 1))
-    away = strip_ws(F.regexp_extract(content, _AWAY, 1))
-    complete = content.rlike(_HOME) & content.rlike(_AWAY) & text.rlike(_SCORE)
-    line = F.concat(home, F.lit(" "), F.regexp_extract(text, _SCORE, 1), F.lit("-"),
-                    F.regexp_extract(text, _SCORE, 2), F.lit(" "), away)
-    return F.when(complete, F.struct(F.coalesce(strip_ws(label), F.lit("unknown")).alias("date_label"),
-                                     line.alias("scoreline")))
+    Matches give '<home> <h>-<a> <away>' with the text of the last date or time before them, else 'unknown'.
+    Scoreboards follow with their text.
+    """
+    row = lambda label, line: F.struct(label.alias("date_label"), line.alias("scoreline"))
+    lines = F.transform(F.filter("matches", lambda m: m["home_score"].isNotNull()), lambda m: row(F.coalesce(m["label"], F.lit("unknown")), F.concat(
+        m["home"], F.lit(" "), m["home_score"], F.lit("-"), m["away_score"], F.lit(" "), m["away"])))
+    rows = F.slice(F.concat(lines, F.transform("boards", lambda text: row(F.lit("unknown"), text))), 1, limit)
+    return (read_pages(pages).select("page_id", F.posexplode(rows).alias("pos", "r"))
+            .select("page_id", (F.col("pos") + 1).cast("int").alias("row_no"), "r.date_label", "r.scoreline"))
 
 
-def extract_page_results(pages: DataFrame, limit: int = 100) -> DataFrame:
-    """Up to ``limit`` (date_label, scoreline) rows per results page, topped up from scoreboards.
+def harvest_results(pages: DataFrame) -> DataFrame:
+    """Every dated match on the results pages: date, teams, score, and how many pages and scores show it.
 
-    Match blocks give '<home> <h>-<a> <away>' with the first score in the
-    block's text; the date label is the text of the last date or time element
-    that starts before the block, else 'unknown'. Scoreboard blocks follow
-    with their non-empty text pieces joined by ' | '.
+    A block's own time gives day and month ('dd.MM.'). Pages list newest first, so its year makes the date the latest
+    one not after the dated block above, or for the first not after the day the page was fetched. Each match takes
+    its score from the page fetched last, then the highest page_id, then the topmost block.
     """
-    # Split at block openings: piece 1 is the preamble, piece i > 1 starts
-    # inside a block whose own content runs to the close of its last child and
-    # of itself. One ``aggregate`` pass walks the pieces in document order,
-    # carrying the last date/time label seen, so every piece is parsed once.
-    init = F.struct(F.lit(0).alias("idx"), F.lit(None).cast("string").alias("last"),
-                    F.array().cast(f"array<{_ROW}>").alias("rows"))
-
-    def step(acc, piece):
-        content = F.split_part(piece, F.lit("</div></div>"), F.lit(1))
-        row = F.when(acc["idx"] >= 1, _match_row(content, acc["last"]))
-        rows = F.when(row.isNotNull(), F.concat(acc["rows"], F.array(row))).otherwise(acc["rows"])
-        last = F.coalesce(F.try_element_at(F.regexp_extract_all(piece, F.lit(_LABEL), 1), F.lit(-1)), acc["last"])
-        return F.struct((acc["idx"] + 1).alias("idx"), last.alias("last"), rows.alias("rows"))
-
-    events = F.aggregate(F.split("html", _BLOCK_OPEN), init, step)["rows"]
-    boards = F.transform(
-        F.regexp_extract_all("html", F.lit(_SCOREBOARD), 1),
-        lambda c: F.struct(F.lit("unknown").alias("date_label"),
-                           F.array_join(F.filter(F.transform(F.split(c, "<[^>]*>"), lambda x: strip_ws(x)),
-                                                 lambda x: x != ""), " | ").alias("scoreline")))
-    rows = F.slice(F.concat(F.slice(events, 1, limit), boards), 1, limit)
-    return (pages.select("page_id", F.posexplode(rows).alias("pos", "r"))
-            .select("page_id", (F.col("pos") + 1).cast("int").alias("row_no"),
-                    F.col("r.date_label").alias("date_label"), F.col("r.scoreline").alias("scoreline")))
+    def dated(acc, match):
+        day, month = (F.regexp_extract(match["time"], r"^([0-9]{2})\.([0-9]{2})\.", k) for k in (1, 2))
+        # A day of February 29 may lie up to eight years back.
+        dates = F.transform(F.sequence(F.lit(0), F.lit(8)), lambda back: F.try_to_date(
+            F.concat_ws("-", (F.year(acc["before"]) - back).cast("string"), month, day), "yyyy-MM-dd"))
+        date = F.when(day != "", F.array_max(F.filter(dates, lambda d: d <= acc["before"])))
+        found = F.struct(date.alias("match_date"), match.alias("match"))
+        return F.struct(F.coalesce(date, acc["before"]).alias("before"), F.when(date.isNull(), acc["found"]).otherwise(F.concat(acc["found"], F.array(found))).alias("found"))
+
+    rows = read_pages(pages)
+    kind = rows.schema["matches"].dataType.elementType.simpleString()
+    start = F.struct(F.to_date("fetched_at").alias("before"), F.array().cast(f"array<struct<match_date: date, match: {kind}>>").alias("found"))
+    shown = (rows.select("page_id", "fetched_at", F.posexplode(F.aggregate("matches", start, dated, lambda acc: acc["found"])).alias("pos", "m"))
+             .filter("m.match.home_score IS NOT NULL"))
+    score = F.struct(F.col("m.match.home_score").try_cast("int").alias("home_score"), F.col("m.match.away_score").try_cast("int").alias("away_score"))
+    return (shown.select("page_id", "m.match_date", F.col("m.match.home").alias("home_team"), F.col("m.match.away").alias("away_team"), score.alias("score"),
+                         F.struct("fetched_at", "page_id", -F.col("pos")).alias("order"))
+            .groupBy("match_date", "home_team", "away_team")
+            .agg(F.max_by("score", "order").alias("score"), F.count_distinct("page_id").alias("n_pages"), F.count_distinct("score").alias("n_scores"))
+            .select("match_date", "home_team", "away_team", "score.home_score", "score.away_score", "n_pages", "n_scores"))
 
 
 SCORE_TEXT = "^([0-9]+) *[-\u2013] *([0-9]+)$"
