@@ -3,9 +3,9 @@
 Every match of a pattern is placed by the lengths of the texts between matches. Candidate strings are
 then read character by character: a window slides over the string, the counts of its characters are
 updated by the one that enters and the one that leaves, and with them the window's Shannon entropy.
-Each class of characters (hexadecimal digits, base64) has its own threshold. An allow-list of known
-harmless shapes suppresses candidates, and whole words and numbers between separators count as one
-repeated character, so that links and hyphenated titles are no secrets but a key inside a link is.
+Each class of characters (hexadecimal digits, base64) has its own threshold, and a secret reaches to the separators
+around its windows. An allow-list of known harmless shapes suppresses candidates; harmless words and numbers between
+separators count as one repeated character, so that links and hyphenated titles are no secrets but a key inside a link is.
 """
 
 from __future__ import annotations
@@ -25,10 +25,12 @@ WINDOW = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "0123456789abcdefABCDEFghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ+/_=-"
 HEX_BITS, BASE64_BITS = 3.0, 3.8
-ALLOWED = (r"(?i)example|sample|dummy|placeholder|changeme|x{6}|0{8}|0123456789|abcdefgh"
-           r"|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|^[a-z]+([/_-][a-z]+)*[/_-]?[0-9]{1,4}$")
-# Each character of the words and numbers between separators, as in paths and hyphenated titles.
-PLAIN = r"(?:(?<![A-Za-z0-9])(?=(?:[A-Z]?[a-z]+(?:[A-Z][a-z]{2,})*|[A-Z]+|[0-9]+)(?![A-Za-z0-9]))|(?<=[A-Za-z0-9])\G)[A-Za-z0-9]"
+ALLOWED = r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|^[a-z]+([/_-][a-z]+)*[/_-]?[0-9]{1,4}$"
+PLACEHOLDER = "(?i:example|sample|dummy|placeholder|changeme|x{6}|0{8}|0123456789|abcdefgh)"
+# Each character of the words, numbers and placeholders between separators, as in paths and hyphenated titles.
+PLAIN = (rf"(?:(?<![A-Za-z0-9])(?=(?:[A-Z]?[a-z]+(?:[A-Z][a-z]{{2,}})*|[A-Z]+|[0-9]+|[A-Za-z0-9]*{PLACEHOLDER}[A-Za-z0-9]*)(?![A-Za-z0-9]))"
+         r"|(?<=[A-Za-z0-9])\G)[A-Za-z0-9]")
+PART, SEPARATORS = "^[A-Za-z0-9+=]*", "^[/_-]*"
 KINDS = ("assign", "access", "hex", "entropy")
 SPAN = "array<struct<start: int, rank: int, end: int, secret: int>>"
 
@@ -54,16 +56,15 @@ def _log_term(count: Column) -> Column:
     return F.array(*(F.lit(k * math.log2(k) if k else 0.0) for k in range(WINDOW + 2)))[count]
 
 
-def _code(string: Column, at: Column) -> Column:
-    return F.call_function("instr", F.lit(ALPHABET), F.call_function("substring", string, at, F.lit(1)))
+def windows_above(codes: Column, bits: Column) -> Column:
+    """first and last: where the first and the last window with an entropy of ``bits`` or more begin (from 0); last is -1 without one.
 
-
-def windows_above(string: Column, bits: Column) -> Column:
-    """first and last: where the first and the last window with an entropy of ``bits`` or more begin (from 0); last is -1 without one."""
+    ``codes``: the place in ALPHABET of each character, from 1.
+    """
     size = F.lit(WINDOW)
 
     def step(acc: Column, at: Column) -> Column:
-        new, old = _code(string, at), F.when(at > size, _code(string, at - size)).otherwise(F.lit(0))
+        new, old = F.get(codes, at - 1), F.coalesce(F.get(codes, at - size - 1), F.lit(0))
         more, less = F.element_at(acc["counts"], new), F.when(old > 0, F.element_at(acc["counts"], F.greatest(old, F.lit(1)))).otherwise(F.lit(0))
         changed = _log_term(more + 1) - _log_term(more) + F.when(old > 0, _log_term(less - 1) - _log_term(less)).otherwise(F.lit(0.0))
         terms = acc["terms"] + F.when(new == old, F.lit(0.0)).otherwise(changed)
@@ -74,18 +75,37 @@ def windows_above(string: Column, bits: Column) -> Column:
                         F.when(high, at - size).otherwise(acc["last"]).alias("last"))
 
     start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("terms"), F.lit(0).alias("first"), F.lit(-1).alias("last"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(string)), start, step, lambda acc: F.struct(acc["first"].alias("first"), acc["last"].alias("last")))
+    return F.aggregate(F.sequence(F.lit(1), F.size(codes)), start, step, lambda acc: F.struct(acc["first"].alias("first"), acc["last"].alias("last")))
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _entropy_spans(text: Column) -> Column:
-    """Spans of candidate strings, from their first to their last window of high entropy."""
+    """Spans of candidate strings, from the separator before the first window of high entropy to the one behind the last."""
+    def reaching(plain: Column, found: Column) -> Column:
+        """From the window's edges over separators inwards, or else to the next separators outwards."""
+        part = lambda from_edge, pattern: F.length(F.regexp_extract(from_edge, pattern, 0))
+        begin, end = found["first"], found["last"] + WINDOW
+        upto = lambda at: F.reverse(F.call_function("substring", plain, F.lit(1), at))
+        since = lambda at: F.call_function("substring", plain, at + 1, F.length(plain))
+        return F.when(found["last"] >= 0, F.struct(
+            _once(part(since(begin), SEPARATORS), lambda n: F.when(n > 0, begin + n).otherwise(begin - part(upto(begin), PART))).alias("first"),
+            _once(part(upto(end), SEPARATORS), lambda n: F.when(n > 0, end - n).otherwise(end + part(since(end), PART))).alias("end")))
+
+    def searched(string: Column) -> Column:
+        bits = F.when(string.rlike("^[0-9a-fA-F]+$"), F.lit(HEX_BITS)).otherwise(F.lit(BASE64_BITS))
+        read = _once(F.regexp_replace(string, PLAIN, "-"), lambda plain: F.struct(
+            plain.alias("plain"), bits.alias("bits"), F.transform(F.split(plain, ""), lambda c: F.call_function("instr", F.lit(ALPHABET), c)).alias("codes")))
+        return _once(read, lambda r: _once(windows_above(r["codes"], r["bits"]), lambda found: reaching(r["plain"], found)))
+
     def narrowed(span: Column) -> Column:
         string = F.call_function("substring", text, span["start"] + 1, span["end"] - span["start"])
-        bits = F.when(string.rlike("^[0-9a-fA-F]+$"), F.lit(HEX_BITS)).otherwise(F.lit(BASE64_BITS))
-        plain = F.transform(F.array(string), lambda s: F.when(~s.rlike(ALLOWED), F.regexp_replace(s, PLAIN, "-")))
-        found = F.transform(plain, lambda s: F.when(s.isNotNull(), windows_above(s, bits)))[0]
-        start = span["start"] + found["first"]
-        return F.struct(start.alias("start"), span["rank"].alias("rank"), F.when(found["last"] >= 0, span["start"] + found["last"] + WINDOW).alias("end"), start.alias("secret"))
+        found = _once(string, lambda s: F.when(~s.rlike(ALLOWED), searched(s)))
+        return _once(found, lambda f: F.struct((span["start"] + f["first"]).alias("start"), span["rank"].alias("rank"), (span["start"] + f["end"]).alias("end"),
+                                               (span["start"] + f["first"]).alias("secret")))
 
     return F.filter(F.transform(_spans(text, CANDIDATE, 3), narrowed), lambda s: s["end"].isNotNull())
 
@@ -100,9 +120,13 @@ def with_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
     """
     content = F.coalesce(F.col(text), F.lit(""))
     assigned = F.filter(_spans(content, ASSIGNMENT, 0, F.lit(True)), lambda s: s["end"] - s["secret"] >= SHORTEST_VALUE)
-    rows = docs.withColumns({into: F.concat(assigned, _spans(content, ACCESS_KEY, 1), _spans(content, HEX_RUN, 2)), "_strings": _entropy_spans(content)})
-    fresh = F.filter("_strings", lambda e: ~F.exists(into, lambda s: (s["start"] <= e["start"]) & (e["end"] <= s["end"])))
-    return rows.withColumn(into, F.when(F.size("_strings") > 0, F.sort_array(F.concat(into, fresh))).otherwise(F.sort_array(into))).drop("_strings")
+    known = F.concat(assigned, _spans(content, ACCESS_KEY, 1), _spans(content, HEX_RUN, 2))
+
+    def merged(both: Column) -> Column:
+        fresh = F.filter(both["strings"], lambda e: ~F.exists(both["known"], lambda s: (s["start"] <= e["start"]) & (e["end"] <= s["end"])))
+        return F.sort_array(F.concat(both["known"], fresh))
+
+    return docs.withColumn(into, _once(F.struct(known.alias("known"), _entropy_spans(content).alias("strings")), merged))
 
 
 def listed(spans: Column) -> Column:
