@@ -11,19 +11,20 @@ from touchline.operators import ratings, strengths
 SCHEMA = "match_id bigint, match_date date, home_team string, away_team string, home_score int, away_score int"
 
 
-def made_up_history(n: int = 500, teams: int = 40):
+def made_up_history(n: int = 500, teams: int = 40, regions: str = "ABC"):
     rng = random.Random(6)
     rows = [(0, dt.date(2001, 5, 1), "A", "B", 1, 0)]
     for k in range(1, n):
-        region = rng.choice("ABC")  # teams mostly meet in their region
+        region = rng.choice(regions)  # teams mostly meet in their region
         home, away = (f"{region if rng.random() < 0.95 else 'A'}{rng.randrange(teams // 3)}é" for _ in range(2))
         rows.append((k, dt.date(2002, 1, 1) + dt.timedelta(days=rng.randrange(900)), home, away, rng.randint(0, 3), rng.randint(0, 2)))
     return rows
 
 
-@pytest.mark.parametrize("per_block", [5000, 25])
-def test_strengths_fulfil_their_equations(spark, per_block):
-    rows = made_up_history()
+@pytest.mark.parametrize(("per_block", "regions"), [(5000, "ABC"), (16, "A")])
+def test_strengths_fulfil_their_equations(spark, per_block, regions):
+    """In one block of teams, and in two that exchange their strengths."""
+    rows = made_up_history(regions=regions)
     found = defaultdict(dict)
     for r in strengths.yearly_strengths(spark.createDataFrame(rows, SCHEMA), per_block).collect():
         found[r.year][r.team_name] = r
@@ -38,10 +39,10 @@ def test_strengths_fulfil_their_equations(spark, per_block):
                     expected[team] += s[team] / (s[team] + s[other])
                     matches[team] += 1
                     points[team] += won
-        assert set(teams) == set(matches) and sum(x / (x + 1) for x in s.values()) == pytest.approx(len(s) / 2, abs=1e-3)
+        assert set(teams) == set(matches) and sum(x / (x + 1) for x in s.values()) == pytest.approx(len(s) / 2, abs=0.01)
         for name, r in teams.items():
             assert (r.matches, r.points) == (matches[name], points[name])
-            assert expected[name] == pytest.approx(points[name] + 0.5, abs=1e-3)
+            assert expected[name] == pytest.approx(points[name] + 0.5, rel=2e-3)
 
 
 def test_no_matches_no_strengths(spark):

@@ -5,8 +5,9 @@ against a team of strength t. Half a point from a draw with an outsider of stren
 fixes the scale. The equations of all teams hold together, so they are solved together.
 
 Only the number of meetings of each pair counts, not the matches. Teams are dealt into blocks. Each block is solved
-exactly against the others' last strengths, and the blocks exchange strengths until these stand still; between the exchanges
-all strengths of a year are moved by one factor towards the level that the solution must have. Teams that fit in one block are done at once.
+exactly against the others' last strengths, and the blocks exchange strengths until these stand still. Between the exchanges, each
+pool of teams that have met, directly or through others, is moved by one factor towards the level that its solution must have.
+Teams that fit in one block are done at once.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.ratings import team_pools
 from touchline.session import ensure_checkpoint_dir
 
 TEAMS_PER_BLOCK = 5000
-# Logarithms of strengths that move less than this stand still.
-STILL = 1e-6
+# Logarithms of strengths that move less than this between two exchanges stand still; a rating is then right to about 0.1.
+STILL = 1e-4
 ELO_SCALE = 400 / np.log(10)
 
 
@@ -59,7 +61,7 @@ def solved(team: np.ndarray, opponent: np.ndarray, outside: np.ndarray, matches:
         diagonal = own * (1 - own) + sums(weight)
         change = _conjugate_gradients(lambda v: diagonal * v - sums(weight[inner] * v[opponent[inner]], inner), diagonal, missing)
         x += change / max(1.0, np.abs(change).max())
-        if np.abs(change).max() < STILL / 100:
+        if np.abs(change).max() < 1e-8:
             return x
 
 
@@ -97,6 +99,8 @@ def yearly_strengths(history: DataFrame, teams_per_block: int = TEAMS_PER_BLOCK)
     met = (later.groupBy("year", "team", "opponent").agg(F.sum("matches").alias("matches"), F.sum("points").alias("points"))
            .withColumns({"block": block("team"), "inside": block("team") == block("opponent")}).checkpoint())
     strengths = met.select("year", "team").distinct().withColumn("strength", F.lit(0.0))
+    if blocks > 1:
+        pools = team_pools(met.select("year", F.col("team").alias("home_team"), F.col("opponent").alias("away_team")), "year")
     while True:
         own, others = strengths.select("year", "team", "strength"), strengths.select("year", F.col("team").alias("opponent"), F.col("strength").alias("other_strength"))
         rows = met.join(own, ["year", "team"]).join(others, ["year", "opponent"])
@@ -104,7 +108,8 @@ def yearly_strengths(history: DataFrame, teams_per_block: int = TEAMS_PER_BLOCK)
         if blocks == 1 or strengths.filter(F.abs(F.col("strength") - F.col("before")) > STILL).isEmpty():
             break
         chance = 1 / (1 + F.exp(-F.col("strength")))
-        level = strengths.groupBy("year").agg((F.sum(0.5 - chance) / F.sum(chance * (1 - chance))).alias("shift"))  # the chances sum to half the teams
-        strengths = strengths.join(level, "year").withColumn("strength", F.col("strength") + F.col("shift"))
+        strengths = strengths.join(pools, ["year", "team"])
+        level = strengths.groupBy("year", "pool").agg((F.sum(0.5 - chance) / F.sum(chance * (1 - chance))).alias("shift"))  # the chances sum to half the teams
+        strengths = strengths.join(level, ["year", "pool"]).withColumn("strength", F.col("strength") + F.col("shift"))
     totals = met.groupBy("year", "team").agg(F.sum("matches").alias("matches"), F.sum("points").alias("points"))
     return totals.join(strengths, ["year", "team"]).select("year", F.col("team").alias("team_name"), "matches", "points", (1500 + ELO_SCALE * F.col("strength")).alias("rating"))
