@@ -64,10 +64,8 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as sentence pieces with merge dropout, decoded again to prove that nothing is lost."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    coded = pieces.encode_pieces(docs.withColumn("crc", F.crc32("text")), PIECE_MODEL).drop("text")
-    return pieces.decode_pieces(coded, PIECE_MODEL).select(
-        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", (F.crc32("text") == F.col("crc")).alias("lossless"))
+    coded = pieces.encode_pieces(_table(spark, data_dir, "documents").select("doc_id", "text"), PIECE_MODEL, proof="lossless")
+    return coded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "lossless")
 
 
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,11 +30,11 @@ SPACE = "▁"
 UNIT = re.compile(" *[^ \t\n]+| +|[\t\n]+")
 WORD_END = re.compile("(?<=[^ \t\n])(?=[ \t\n])")
 # Characters encoded at a time, about.
-PART = 1_000_000
+PART = 400_000
 # Symbols of the longest unit whose skipped candidates fit in 64 bits. A unit of n symbols has fewer than 3n candidates.
 SHORT = 21
-# Units merged side by side.
-ROWS = 20_000
+# Units merged side by side; few enough for a processor's cache.
+ROWS = 2_000
 NO_MERGE = 2 ** 31 - 1
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -88,10 +88,10 @@ class Pieces:
         """
         n, size = symbols.shape
         symbols = np.hstack([symbols, np.full((n, 2), -1, symbols.dtype)])  # nothing behind the end, and in front
-        after, before = np.tile(np.arange(1, size + 3), (n, 1)), np.tile(np.arange(-1, size + 1), (n, 1))
+        after, before = np.tile(np.arange(1, size + 3, dtype=np.int32), (n, 1)), np.tile(np.arange(-1, size + 1, dtype=np.int32), (n, 1))
         after[:, size:] = size
         before[:, 0] = size + 1
-        agenda = np.full((n, size + 2), NO_MERGE)
+        agenda = np.full((n, size + 2), NO_MERGE, np.int32)
         agenda[:, :size] = self._place(symbols[:, :size], symbols[:, 1:size + 1])
         met, row = np.zeros(n, np.int64), np.arange(n)
         while len(row):
@@ -282,19 +282,27 @@ def _path(model: str, folder: str | None) -> str:
 
 
 def encode_pieces(docs: DataFrame, model: str, seed: int = 0, dropout: float = 0.1, folder: str | None = None,
-                  text: str = "text", into: str = "pieces") -> DataFrame:
+                  text: str = "text", into: str = "pieces", proof: str | None = None) -> DataFrame:
     """``docs`` with the piece ids of ``text`` in the array column ``into`` (replacing one of that name).
 
     ``model`` is a SentencePiece file of merge type with byte fallback and no normalisation, in
     ``folder`` or else in the folder that each executor's TOKENIZER_DIR names. ``dropout`` 0 gives the
     library's own segmentation. A word's segmentation differs from place to place. Null and empty texts have no pieces.
+    With ``proof``, a boolean column of this name says whether the pieces, decoded again, give the text.
     """
     def compute():
         pieces = _model(_path(model, folder))
 
-        return lambda texts: [pieces.encode([x or "" for x in texts.to_pylist()], seed, dropout)]
+        def run(column: pa.Array) -> list:
+            texts = [x or "" for x in column.to_pylist()]
+            found = pieces.encode(texts, seed, dropout)
+            if not proof:
+                return [found]
+            ids, ends = found.flatten().to_numpy().tolist(), found.offsets.to_pylist()
+            return [found, pa.array([pieces.decode(ids[a:b]) == x for a, b, x in zip(ends, ends[1:], texts, strict=False)], pa.bool_())]
+        return run
 
-    return with_computed(docs, text, {into: "array<int>"}, compute)
+    return with_computed(docs, text, {into: "array<int>", **({proof: "boolean"} if proof else {})}, compute)
 
 
 def decode_pieces(rows: DataFrame, model: str, folder: str | None = None, pieces: str = "pieces", into: str = "text") -> DataFrame:
