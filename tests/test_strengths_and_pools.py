@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from touchline.operators import ratings, strengths
@@ -21,12 +22,10 @@ def made_up_history(n: int = 500, teams: int = 40, regions: str = "ABC"):
     return rows
 
 
-@pytest.mark.parametrize(("per_block", "regions"), [(5000, "ABC"), (16, "A")])
-def test_strengths_fulfil_their_equations(spark, per_block, regions):
-    """In one block of teams, and in two that exchange their strengths."""
-    rows = made_up_history(regions=regions)
+def test_strengths_fulfil_their_equations(spark):
+    rows = made_up_history()
     found = defaultdict(dict)
-    for r in strengths.yearly_strengths(spark.createDataFrame(rows, SCHEMA), per_block).collect():
+    for r in strengths.yearly_strengths(spark.createDataFrame(rows, SCHEMA)).collect():
         found[r.year][r.team_name] = r
     assert sorted(found) == [2002, 2003, 2004, 2005]
     assert found[2002]["A"].rating == pytest.approx(1631.384, abs=1e-3) and found[2002]["B"].rating == pytest.approx(1368.616, abs=1e-3)
@@ -45,6 +44,19 @@ def test_strengths_fulfil_their_equations(spark, per_block, regions):
             assert expected[name] == pytest.approx(points[name] + 0.5, rel=2e-3)
 
 
+def test_a_block_agrees_with_the_whole():
+    """With the others' final strengths given, a block of teams gets its own."""
+    rows = [r for r in made_up_history() if r[2] != r[3]]
+    code = {name: k for k, name in enumerate(sorted({t for r in rows for t in r[2:4]}))}
+    team, other = (np.array([code[r[k]] for r in rows for k in pair]) for pair in ((2, 3), (3, 2)))
+    won = np.array([x for r in rows for x in ((r[4] > r[5]) + (r[4] == r[5]) / 2, (r[5] > r[4]) + (r[4] == r[5]) / 2)])
+    one, n = np.ones(len(team)), len(code)
+    whole = strengths.solved(team, other, 0 * one, one, np.bincount(team, won), np.zeros(n))
+    mine = team < n // 2
+    block = strengths.solved(team[mine], np.where(other[mine] < n // 2, other[mine], -1), whole[other[mine]], one[mine], np.bincount(team[mine], won[mine]), np.zeros(n // 2))
+    assert block == pytest.approx(whole[:n // 2], abs=1e-6)
+
+
 def test_no_matches_no_strengths(spark):
     assert strengths.yearly_strengths(spark.createDataFrame([(1, dt.date(2001, 1, 1), "A", "A", 1, 0)], SCHEMA)).count() == 0
 

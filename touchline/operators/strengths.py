@@ -23,6 +23,8 @@ from touchline.session import ensure_checkpoint_dir
 TEAMS_PER_BLOCK = 5000
 # Logarithms of strengths that move less than this between two exchanges stand still; a rating is then right to about 0.1.
 STILL = 1e-4
+# A dozen steps are enough from any start.
+NEWTON_STEPS = 100
 ELO_SCALE = 400 / np.log(10)
 
 
@@ -54,7 +56,7 @@ def solved(team: np.ndarray, opponent: np.ndarray, outside: np.ndarray, matches:
     """
     x, inner = start.copy(), opponent >= 0
     sums = lambda values, rows=slice(None): np.bincount(team[rows], values, minlength=len(x))
-    while True:
+    for _ in range(NEWTON_STEPS):
         chance, own = _chance(x[team] - np.where(inner, x[opponent], outside)), _chance(x)
         missing = points + 0.5 - own - sums(matches * chance)
         weight = matches * chance * (1 - chance)
@@ -63,6 +65,7 @@ def solved(team: np.ndarray, opponent: np.ndarray, outside: np.ndarray, matches:
         x += change / max(1.0, np.abs(change).max())
         if np.abs(change).max() < 1e-8:
             return x
+    raise ArithmeticError("the strengths of a block of teams don't settle")
 
 
 def _solve_block(rows: pa.Table) -> pa.Table:
