@@ -3,7 +3,8 @@
 The standard-library parser streams a page as events. Each block element gives one line with its
 text and its number of tags. The text-to-tag ratio of the lines is smoothed with a Gaussian, and
 lines above a threshold are content. The article is then every line from the first to the last of the
-page's sections that hold content, so that its short lines and short sections stay; elements that are furniture by their tag, role or class
+page's sections that hold content, so that its short lines and short sections stay. On a page with text in an
+article or main element, only such elements are looked at. Elements that are furniture by their tag, role or class
 (menus, adverts, forms, reader comments and the like) are left out before.
 """
 
@@ -25,9 +26,11 @@ SECTIONS = frozenset("html body article main section div table td aside header f
 # An open element that a new one of the same group ends.
 ENDS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 _NAME = (r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|"
-         r"sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|comments?|replies|disqus|related|share|social|widget|toolbar|pagination)")
-# A whole class or id: such names, perhaps with a number or a place.
-FURNITURE_NAMES = re.compile(rf"(?:^|\s)(?:(?:site|page|main|top)[_-])?{_NAME}(?:[_-]?(?:{_NAME}|\d+|left|right|top|bottom|box|bar|area|block|list|links|section))*(?:$|\s)", re.I)
+         r"sidebar|menu|nav|navigation|breadcrumbs?|footer|masthead|comments?|replies|disqus|related|share|social|widget|toolbar|pagination)")
+_OWNER = "(?:site|page|main|top|user|post|reader|visitor|blog|article)"
+_PLACE = r"(?:\d|left|right|top|bottom|box|bar|area|block|list|links|section|slot|unit|container|wrapper|wrap|thread)"
+# A whole class or id: such names, perhaps with their owner, a number or a place.
+FURNITURE_NAMES = re.compile(rf"(?:^|\s)(?:{_OWNER}[_-])?{_NAME}(?:[_-]?(?:{_NAME}|{_PLACE}))*(?:$|\s)", re.I)
 # Elements that hold the article, whatever their names.
 HOLDERS = frozenset("html body main article".split())
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog menu menubar".split())
@@ -47,6 +50,7 @@ class PageLines(HTMLParser):
         self.pieces: list[str] = []
         self.tags = 0
         self.sections = 0
+        self.articles: set[int] = set()
         self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]  # tag, furniture, section, inside an article
 
     def flush(self) -> None:
@@ -81,6 +85,8 @@ class PageLines(HTMLParser):
         if tag in SECTIONS and not article:
             self.sections += 1
             section = self.sections
+            if tag in ("article", "main"):
+                self.articles.add(section)
         self.open.append((tag, furniture, section, article or tag in ("article", "main")))
 
     def handle_endtag(self, tag: str) -> None:
@@ -125,7 +131,8 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.flush()
-    return "\n".join(text for (_, _, text), keep in zip(page.lines, content_lines(page.lines), strict=True) if keep)
+    lines = [line for line in page.lines if line[0] in page.articles] or page.lines
+    return "\n".join(text for (_, _, text), keep in zip(lines, content_lines(lines), strict=True) if keep)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:

@@ -20,8 +20,6 @@ from touchline.llm.store import stored
 BLANKS = r"[\x20\x09-\x0D]+"
 FEATURES = ("word_length", "symbol_share", "upper_share", "line_share", "repeat_share", "lone_share")
 STEPS = 24
-LONGEST = 3
-MOST_RULES = 12
 # A rule is kept if this share of what it rejects on the pruning part is labelled 0, and with at least so many.
 PRECISION, SUPPORT = 0.8, 5
 
@@ -116,11 +114,13 @@ def _pruned(rows: DataFrame, rule: Rule) -> tuple[Rule, int, int]:
     return max(ways, key=lambda w: ((w[1] - w[2]) / max(1, w[1] + w[2]), w[1]))
 
 
-def learn_rules(statistics: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id") -> list[Rule]:
+def learn_rules(statistics: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", most_rules: int = 12,
+                longest: int = 3) -> list[Rule]:
     """Rules that reject documents labelled 0, in order, from all rows of ``statistics`` with a label.
 
     Several labels of a key count as their majority; null keys and labels are ignored. Without
-    documents of both labels there are no rules.
+    documents of both labels there are no rules. ``most_rules`` and ``longest`` (conditions in a rule)
+    bound the list's length, so that people can read it; they don't bound the rows it learns from.
     """
     known = labels.filter(F.col(label).isNotNull()).groupBy(F.col(key).alias("_key")).agg((F.avg(label) >= 0.5).cast("int").alias("label"))
     rows = statistics.join(known, F.col(key) == F.col("_key")).drop("_key")
@@ -131,9 +131,9 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, label: str = "quality"
         return []
     edges = {name: sorted({float(x) for r in cuts for x in r[name]}) for name in FEATURES}
     rules: list[Rule] = []
-    while len(rules) < MOST_RULES:
+    while len(rules) < most_rules:
         growing, rule = rows.filter(~F.col("pruning")), ()
-        while len(rule) < LONGEST and (part := _best(growing, edges, rule)):
+        while len(rule) < longest and (part := _best(growing, edges, rule)):
             rule += (part,)
         if not rule:
             break
