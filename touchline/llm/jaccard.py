@@ -38,9 +38,13 @@ CELLS = 16
 # N-grams that one counting task holds, and that one packed group of pieces holds.
 GRAMS_PER_RANGE = 1_500_000
 GRAMS_PER_PIECE = 1_000_000
-# Orders in which lists choose their hubs. Comparing with hubs goes on while more than one comparison in ``WORTH`` finds a link.
+# Orders in which lists choose their hubs. Comparing with hubs ends when fewer than one comparison in ``WORTH`` finds a link.
 HUBS = 16
 WORTH = 30
+# Pairs for each entry of the lists: what may be left to verify, and what may be looked at under the bounds; the latter in one list, too.
+VERIFIED_PER_ENTRY = 4
+LOOKS_PER_ENTRY = 200
+LOOKS_PER_LIST = 4_000_000
 # Sets and n-grams in one block of a component, about.
 SETS_PER_BLOCK = 4000
 GRAMS_PER_BLOCK = 2_500_000
@@ -245,21 +249,21 @@ def _connecting_links(sets: DataFrame, rule: Similarity) -> DataFrame:
 
     links = sets.sparkSession.createDataFrame([], "a long, b long")
     known = sets.sparkSession.createDataFrame([], "node long, component long")
+    n_entries = lists.count()
     for turn in count():
         mixed = stored(_mixed_lists(lists, known), "mixed")
+        if _few_pairs_left(mixed, n_entries, rule.percent):
+            break
         pairs = stored(_hub_pairs(mixed, rule.percent, turn), "pairs")
         found = stored(_verified(pairs, sets, rule.percent), "links")
         links, n_found = links.unionAll(found), found.count()
         if n_found:
             known = _joined_components(known, found)
         if WORTH * n_found <= pairs.count():
+            mixed = stored(_mixed_lists(lists, known), "mixed") if n_found else mixed
             break
-    mixed = stored(_mixed_lists(lists, known), "mixed") if n_found else mixed
 
-    x, y = (mixed.select("gram", F.col("component").alias(f"{name}_component"), F.col("member").alias(name)) for name in ("x", "y"))
-    crossing = (x.join(y, "gram").filter((F.col("x_component") < F.col("y_component")) & _may_link("x", "y", rule.percent))
-                .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
-    return links.unionAll(_verified(crossing, sets, rule.percent))
+    return links.unionAll(_verified(_crossing_pairs(mixed, rule.percent).distinct(), sets, rule.percent))
 
 
 def _joined_components(known: DataFrame, links: DataFrame) -> DataFrame:
@@ -281,6 +285,24 @@ def _mixed_lists(lists: DataFrame, known: DataFrame) -> DataFrame:
     return named.join(mixed.select("gram"), "gram", "left_semi")
 
 
+def _crossing_pairs(mixed: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of sets of different components that share a list and may link, once for each such list."""
+    x, y = (mixed.select("gram", F.col("component").alias(f"{name}_component"), F.col("member").alias(name)) for name in ("x", "y"))
+    return (x.join(y, "gram").filter((F.col("x_component") < F.col("y_component")) & _may_link("x", "y", percent))
+            .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
+
+
+def _few_pairs_left(mixed: DataFrame, n_entries: int, percent: int) -> bool:
+    """Whether comparing all pairs between components now costs in proportion to the lists' ``n_entries``."""
+    n = F.col("n").cast("double")
+    parts = mixed.groupBy("gram", "component").agg(F.count("*").alias("n"))
+    looks = parts.groupBy("gram").agg(((F.sum(n) * F.sum(n) - F.sum(n * n)) / 2).alias("looks"))
+    total, most = looks.agg(F.sum("looks"), F.max("looks")).first()
+    if (total or 0) > LOOKS_PER_ENTRY * n_entries or (most or 0) > LOOKS_PER_LIST:
+        return False
+    return _crossing_pairs(mixed, percent).count() <= VERIFIED_PER_ENTRY * n_entries
+
+
 def _hub_pairs(mixed: DataFrame, percent: int, turn: int) -> DataFrame:
     """Pairs (a, b) of a hub and a set of another component that meets it in a list.
 
