@@ -61,6 +61,23 @@ def test_no_matches_no_strengths(spark):
     assert strengths.yearly_strengths(spark.createDataFrame([(1, dt.date(2001, 1, 1), "A", "A", 1, 0)], SCHEMA)).count() == 0
 
 
+def test_many_teams_of_few_pairs_exchange_nothing(spark):
+    rows = [(k, dt.date(2001, 5, 1), f"A{k}", f"B{k}", 1, 0) for k in range(4000)]
+    spark.sparkContext.setJobGroup("strengths", "")
+    try:
+        found = strengths.yearly_strengths(spark.createDataFrame(rows, SCHEMA))
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("strengths")) < 20
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {round(r.rating, 3) for r in found.select("rating").distinct().collect()} == {1631.384, 1368.616}
+
+
+def test_weekly_pools_are_not_broadcast(spark):
+    found = ratings.weekly_pools(spark.createDataFrame(made_up_history(), SCHEMA))
+    found.collect()
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_weekly_pools_equal_plain_unions(spark):
     monday = dt.date(2020, 3, 2)
     rows = [(1, monday, "A", "B", 0, 0), (2, monday + dt.timedelta(days=6), "C", "B", 0, 0), (3, monday, "D", "E", 0, 0), (4, monday, "Z", "Z", 1, 1), (5, monday + dt.timedelta(days=7), "B", "D", 1, 1)]
