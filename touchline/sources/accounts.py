@@ -44,8 +44,9 @@ def kept_legs_array(legs_col: str = "legs") -> F.Column:
     numbered = F.transform(F.col(legs_col), lambda leg, i: F.struct(
         (i + 1).cast("int").alias("leg_no"), leg["match_id"].alias("match_id"), leg["home"].alias("home"),
         leg["away"].alias("away"), leg["odd"].alias("odd_text"), leg["prediction"].alias("prediction")))
-    return F.filter(numbered, lambda x: ~F.exists(
-        F.slice(numbered, 1, x["leg_no"] - 1), lambda y: y["match_id"].eqNullSafe(x["match_id"])))
+    # Inside a lambda, the numbered legs are worked out once and not again for every leg.
+    return F.get(F.transform(F.array(numbered), lambda all_legs: F.filter(all_legs, lambda x: ~F.exists(
+        F.slice(all_legs, 1, x["leg_no"] - 1), lambda y: y["match_id"].eqNullSafe(x["match_id"])))), F.lit(0))
 
 
 def ledger_entries(raw: DataFrame) -> DataFrame:
